@@ -11,11 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from tillflow.operators import latest, parse, running
+from tillflow.plans import captures, restart
+from tillflow.plans import endpoints as endpoint_plans
 from tillflow.plans import feed as feed_plans
 from tillflow.plans import orders as order_plans
 from tillflow.session import run_folder, use_utc
-from tillflow.sources.tables import read_feed
+from tillflow.sources import generator
+from tillflow.sources.tables import read_chunks, read_feed, read_table
+
+# Seed of the demo feed when none is given.
+DEMO_SEED = 42
 
 
 def _feed(spark: SparkSession, folder: str, columns=("seq", "value")) -> DataFrame:
@@ -150,3 +158,72 @@ def running_buyer_counts_from_orders(spark: SparkSession, folder: str) -> DataFr
 def latest_buyer_counts_from_orders(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return order_plans.latest_buyer_counts_from_orders(spark, folder)
+
+
+# Restarts from saved state ------------------------------------------------
+
+
+def resume_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    state = read_table(spark, folder, "resume_state")
+    return restart.resume_running_revenue(_feed(spark, folder), state, run_folder(spark, "resume_running_revenue"))
+
+
+def resume_buyer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    state = read_table(spark, folder, "resume_state")
+    return restart.resume_buyer_counts(_feed(spark, folder), state, run_folder(spark, "resume_buyer_counts"))
+
+
+# Feed configuration ---------------------------------------------------------
+
+
+def validate_feed_endpoints(spark: SparkSession, folder: str) -> DataFrame:
+    checked = endpoint_plans.validate_feed_endpoints(read_table(spark, folder, "feed_endpoints"))
+    return checked.select("endpoint_id", "valid", "read_timeout_ms", "error")
+
+
+# Demo feed ----------------------------------------------------------------
+
+
+def _demo(spark: SparkSession, folder: str, seed: int) -> DataFrame:
+    seqs = _feed(spark, folder, ("seq",)).distinct()
+    return generator.generate_transactions(seqs, seed)
+
+
+def generate_transactions(spark: SparkSession, folder: str, seed: int = DEMO_SEED) -> DataFrame:
+    return _demo(spark, folder, seed)
+
+
+def demo_feed_running_revenue(spark: SparkSession, folder: str, seed: int = DEMO_SEED) -> DataFrame:
+    demo = _demo(spark, folder, seed).select("seq", "value")
+    return running.running_revenue(demo, bucket_width=running.seq_bucket_width(_feed(spark, folder, ("seq",))))
+
+
+def demo_feed_buyer_counts(spark: SparkSession, folder: str, seed: int = DEMO_SEED) -> DataFrame:
+    demo = _demo(spark, folder, seed).select("seq", "value")
+    return running.running_buyer_counts(demo, bucket_width=running.seq_bucket_width(_feed(spark, folder, ("seq",))))
+
+
+# Captured response bodies ---------------------------------------------------
+
+
+def split_captured_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    from tillflow.sources.framing import split_captured_bodies as split
+
+    return split(read_chunks(spark, folder)).select("body_id", "doc_no", "endpoint_id", "value", "complete")
+
+
+def land_captured_feed(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return captures.land_captured_feed(read_chunks(spark, folder), run_folder(spark, "land_captured_feed"))
+
+
+def revenue_from_captures(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return captures.revenue_from_captures(read_chunks(spark, folder), run_folder(spark, "revenue_from_captures"))
+
+
+def buyer_counts_from_captures(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return captures.buyer_counts_from_captures(read_chunks(spark, folder),
+                                               run_folder(spark, "buyer_counts_from_captures"))

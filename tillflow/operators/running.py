@@ -115,7 +115,7 @@ def label_first(name: str, count: str) -> F.Column:
 
 
 def revenue_updates(lines: DataFrame, *, bucket_width: int, base: DataFrame | None = None,
-                    carry=()) -> DataFrame:
+                    carry=(), keep_count: bool = False) -> DataFrame:
     """Running revenue over line items ``(seq, pos, name, line_total, *carry)``:
     adds ``label`` and ``total``; copies of a line item count once.
 
@@ -127,7 +127,7 @@ def revenue_updates(lines: DataFrame, *, bucket_width: int, base: DataFrame | No
     )
     return r.select(
         "seq", "pos", "name", "line_total", label_first("name", "updates_so_far").alias("label"), "total",
-        *carry,
+        *carry, *(["updates_so_far"] if keep_count else []),
     )
 
 
