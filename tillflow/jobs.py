@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
+
 
 from tillflow.operators import latest, parse, running
 from tillflow.plans import captures, restart
@@ -227,3 +227,51 @@ def buyer_counts_from_captures(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return captures.buyer_counts_from_captures(read_chunks(spark, folder),
                                                run_folder(spark, "buyer_counts_from_captures"))
+
+
+# Sinks ------------------------------------------------------------------------
+
+
+def index_price_updates(spark: SparkSession, folder: str, **index_options) -> None:
+    """Index one ``{price, date}`` document per running revenue update into
+    the ``total-price`` index (bulk requests of 10, ids from seq and pos)."""
+    from tillflow.sinks.search_index import write_search_index
+
+    docs = feed_plans.price_documents(feed_plans.revenue_with_clock(_feed(spark, folder, ("seq", "ts", "value"))))
+    write_search_index(docs, **index_options)
+
+
+# Extension points -----------------------------------------------------------
+
+
+def flat_map_line_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Line totals from the price branch's per-record function run through
+    the generic flat-map (errors counted in an accumulator)."""
+    from tillflow.operators.udf import flat_map, price_pairs
+
+    errors = spark.sparkContext.accumulator(0)
+    records = parse.distinct_records(_feed(spark, folder))
+    return flat_map(records, price_pairs, "name STRING, line_total BIGINT", errors=errors)
+
+
+def running_reduce_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Running revenue from the keyed reduce function run through the
+    generic running reduce."""
+    from tillflow.operators.udf import add_revenue, first_revenue, running_reduce
+
+    lines = parse.line_totals(_feed(spark, folder))
+    return running_reduce(lines, "name", ["seq", "pos"], first_revenue, add_revenue,
+                          "label STRING, total BIGINT")
+
+
+def parse_full_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    from tillflow.operators.typed import parse_full_transactions as parse_full
+
+    return parse_full(_feed(spark, folder))
+
+
+def serialize_typed_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    from tillflow.operators.typed import parse_full_transactions as parse_full
+    from tillflow.operators.typed import serialize_typed_transactions as serialize
+
+    return serialize(parse_full(_feed(spark, folder)))
