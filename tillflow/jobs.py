@@ -10,6 +10,7 @@ All jobs compute in UTC.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 
@@ -275,3 +276,110 @@ def serialize_typed_transactions(spark: SparkSession, folder: str) -> DataFrame:
     from tillflow.operators.typed import serialize_typed_transactions as serialize
 
     return serialize(parse_full(_feed(spark, folder)))
+
+
+# Streaming -------------------------------------------------------------------
+
+# Micro-batches a stored table is replayed in.
+REPLAY_BATCHES = 8
+
+
+def _replayed_feed(spark: SparkSession, folder: str, run: str):
+    from tillflow.streaming.replay import replay_stream
+
+    use_utc(spark)
+    return replay_stream(read_feed(spark, folder), f"{run}/replay", batches=REPLAY_BATCHES)
+
+
+def _batches(spark: SparkSession, out: str) -> DataFrame:
+    """Rows written per micro-batch, with ``batch`` (the batch number)."""
+    return spark.read.parquet(out)
+
+
+def replay_feed_as_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from tillflow.streaming.jobs import replayed_batches
+
+    run = run_folder(spark, "replay_feed_as_stream")
+    replayed_batches(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
+    return _batches(spark, f"{run}/out").select("seq", "ts", "endpoint_id", "value", "batch")
+
+
+def stream_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    from tillflow.streaming.jobs import running_revenue_stream
+
+    run = run_folder(spark, "stream_running_revenue")
+    running_revenue_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out").drop("ts")
+
+
+def stream_running_buyer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from tillflow.streaming.jobs import running_buyers_stream
+
+    run = run_folder(spark, "stream_running_buyer_counts")
+    running_buyers_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out")
+
+
+def _latest_emitted(df: DataFrame, key: str) -> DataFrame:
+    """The last emitted row per key (largest micro-batch number)."""
+    return df.groupBy(key).agg(F.max_by(F.struct(*[c for c in df.columns if c not in (key, "batch")]), "batch")
+                               .alias("r")).select(key, "r.*")
+
+
+def stream_latest_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    from tillflow.streaming.jobs import latest_revenue_stream
+
+    run = run_folder(spark, "stream_latest_revenue")
+    latest_revenue_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
+    return _latest_emitted(_batches(spark, f"{run}/out"), "name")
+
+
+def stream_latest_buyer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from tillflow.streaming.jobs import latest_buyers_stream
+
+    run = run_folder(spark, "stream_latest_buyer_counts")
+    latest_buyers_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
+    return _latest_emitted(_batches(spark, f"{run}/out"), "sex")
+
+
+def stream_quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
+    from tillflow.streaming.jobs import quarantine_stream
+
+    run = run_folder(spark, "stream_quarantine_bad_records")
+    quarantine_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
+    routed = spark.read.parquet(f"{run}/out")
+    return routed.where("route = 'quarantine'").select(*feed_plans.FEED, "price_ok", "buyers_ok")
+
+
+def stream_console_updates(spark: SparkSession, folder: str) -> DataFrame:
+    from tillflow.streaming.jobs import whole_job_stream
+
+    run = run_folder(spark, "stream_console_updates")
+    whole_job_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out/lines").select("branch", "seq", "pos", "line")
+
+
+def feed_job_end_to_end(spark: SparkSession, folder: str, **index_options) -> DataFrame:
+    """The whole job on the feed read as a stream: both aggregates, the index
+    (when index options are given) and the console."""
+    from tillflow.streaming.jobs import whole_job_stream
+
+    run = run_folder(spark, "feed_job_end_to_end")
+    whole_job_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint",
+                     index_options=index_options or None)
+    return spark.read.parquet(f"{run}/out/updates").select("branch", "seq", "pos", "label", "value")
+
+
+def stream_index_price_updates(spark: SparkSession, folder: str, **index_options) -> None:
+    from tillflow.streaming.jobs import price_index_stream
+
+    run = run_folder(spark, "stream_index_price_updates")
+    price_index_stream(_replayed_feed(spark, folder, run), f"{run}/checkpoint", index_options)
+
+
+def generate_transaction_stream(spark: SparkSession, folder: str, seed: int = DEMO_SEED) -> DataFrame:
+    from tillflow.streaming.jobs import generated_stream
+
+    run = run_folder(spark, "generate_transaction_stream")
+    generated_stream(_replayed_feed(spark, folder, run), seed, f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out").drop("batch")
