@@ -25,9 +25,25 @@ _NOT_VALUE = "not exactly one JSON value"
 _NOT_OBJECT = "not a JSON object"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its scan yields fewer
+    partitions than the cluster runs in parallel (a small table stored as
+    one row group); large inputs, and streams, are left as they are."""
+    if df.isStreaming:
+        return df
+    parallel = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallel) if df.rdd.getNumPartitions() < parallel else df
+
+
 def with_document(feed: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_p`` = ``(doc, is_object)``, the strict parse of ``value``."""
-    return feed.withColumn("_p", parse_document(F.col(value)))
+    """Add ``_p`` = ``(doc, is_object)``, the strict parse of ``value``, and
+    ``_items``, the checked products elements (see ``products_items``).
+
+    Both are computed in their own projections, so later expressions that
+    use them several times read the computed columns instead of parsing
+    again."""
+    p = spread(feed).withColumn("_p", parse_document(F.col(value)))
+    return p.withColumn("_items", products_items(F.when(F.col("_p.is_object"), F.col("_p.doc"))))
 
 
 def _shape_error(value: Column, p: Column) -> Column:
@@ -41,8 +57,7 @@ def _shape_error(value: Column, p: Column) -> Column:
 def price_columns(value: Column, p: Column) -> dict[str, Column]:
     """Price-branch columns for a parsed record: ``valid``, ``n_products``,
     ``items`` (element structs) and ``error``."""
-    doc = F.when(p.getField("is_object"), p.getField("doc"))
-    items = products_items(doc)
+    items = F.col("_items")
     all_ok = F.forall(items, lambda x: x.getField("ok"))
     first_bad = F.array_position(F.transform(items, lambda x: x.getField("ok")), F.lit(False)) - 1
     error = F.coalesce(
@@ -105,9 +120,8 @@ def explode_products(feed: DataFrame) -> DataFrame:
     object with an array ``products``, validity of elements aside:
     ``(seq, pos, name, amount, price_per_unit)``."""
     p = with_document(feed.select("seq", "value"))
-    doc = F.when(F.col("_p.is_object"), F.col("_p.doc"))
-    recs = distinct_records(p.select("seq", products_items(doc).alias("items")).where("items IS NOT NULL"))
-    return recs.select("seq", F.posexplode("items").alias("pos", "it")).select(
+    recs = distinct_records(p.select("seq", F.col("_items").alias("items")))
+    return explode_items(recs).select(
         "seq",
         F.col("pos").cast("int").alias("pos"),
         F.col("it.name").alias("name"),
@@ -117,15 +131,32 @@ def explode_products(feed: DataFrame) -> DataFrame:
 
 
 def price_records(feed: DataFrame, extra=()) -> DataFrame:
-    """Price-valid records ``(seq, *extra, items)``; copies are not removed."""
+    """Records ``(seq, *extra, items)`` with ``items`` null unless the record
+    is price-valid; exploding ``items`` yields exactly the valid line items.
+    Copies are not removed.
+
+    Validity is not a filter: the optimizer would push such a filter below
+    the projection that parses the text and parse it a second time there."""
     p = with_document(feed.select("seq", *extra, "value"))
     c = price_columns(F.col("value"), F.col("_p"))
-    return p.where(c["valid"]).select("seq", *extra, c["items"].alias("items"))
+    return p.select("seq", *extra, F.when(c["valid"], c["items"]).alias("items"))
+
+
+def explode_items(records: DataFrame, extra=()) -> DataFrame:
+    """``(seq, *extra, pos, it)``: one row per element of ``items``; null and
+    empty arrays give none.
+
+    The outer form of ``posexplode`` plus a filter on the generated position
+    is used on purpose: for a plain ``posexplode`` the optimizer infers
+    ``size(items) > 0``, substitutes the whole parse into it and pushes it
+    into the scan, parsing every text twice."""
+    out = records.select("seq", *extra, F.posexplode_outer("items").alias("pos", "it"))
+    return out.where(F.col("pos").isNotNull())
 
 
 def explode_lines(records: DataFrame, extra=()) -> DataFrame:
     """Line items ``(seq, *extra, pos, name, line_total)`` of price-valid records."""
-    return records.select("seq", *extra, F.posexplode("items").alias("pos", "it")).select(
+    return explode_items(records, extra).select(
         "seq",
         *extra,
         F.col("pos").cast("int").alias("pos"),
@@ -148,10 +179,26 @@ def line_totals(feed: DataFrame) -> DataFrame:
 
 
 def buyer_rows(feed: DataFrame, extra=()) -> DataFrame:
-    """Buyer-valid records ``(seq, *extra, sex)``; copies are not removed."""
+    """Buyer-valid records ``(seq, *extra, sex)``; copies are not removed.
+
+    Invalid records are dropped by exploding an empty array rather than by a
+    filter, which the optimizer would push below the parse (see
+    ``price_records``)."""
     p = with_document(feed.select("seq", *extra, "value"))
     c = buyer_columns(F.col("value"), F.col("_p"))
-    return p.where(c["valid"]).select("seq", *extra, c["sex"].alias("sex"))
+    return keep_when(p, c["valid"], c["sex"], "sex", ["seq", *extra])
+
+
+def keep_when(df: DataFrame, cond: Column, value: Column, name: str, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, as ``(*columns, name=value)``.
+
+    Written as an outer explode of a one-element array and a filter on the
+    generated value, which the optimizer cannot push below the parse (a
+    plain filter, or a plain explode's inferred filter, would be pushed down
+    with the parse substituted into it).  ``value`` must be non-null when
+    ``cond`` holds."""
+    out = df.select(*columns, F.explode_outer(F.when(cond, F.array(value))).alias(name))
+    return out.where(F.col(name).isNotNull())
 
 
 def buyer_sex_rows(feed: DataFrame) -> DataFrame:

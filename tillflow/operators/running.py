@@ -74,7 +74,10 @@ def running_sum(
     """
     b = "_bucket"
     cols = df.columns
-    d = df.withColumn(b, F.floor(F.col(order[0]) / F.lit(bucket_width))).repartition(key, b)
+    # Non-nullable, so the join below infers no filter on one side only and
+    # both uses of the shuffled rows stay identical (the shuffle is reused).
+    bucket = F.coalesce(F.floor(F.col(order[0]) / F.lit(bucket_width)), F.lit(0).cast("long"))
+    d = df.withColumn(b, bucket).repartition(key, b)
     if dedup:
         first = Window.partitionBy(key, b, *dedup).orderBy(*dedup)
         d = d.withColumn("_copy", F.row_number().over(first)).where("_copy = 1").drop("_copy")

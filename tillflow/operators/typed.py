@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.json_checks import variant_int32, variant_string
-from tillflow.operators.parse import distinct_records, with_document
+from tillflow.operators.parse import distinct_records, keep_when, with_document
 
 FULL_SCHEMA = (
     "products ARRAY<STRUCT<ID: BIGINT, name: STRING, unit: STRING, amount: INT, pricePerUnit: INT, "
@@ -125,8 +125,8 @@ def typed_transaction(doc: Column) -> Column:
 def parse_full_transactions(feed: DataFrame) -> DataFrame:
     """``(seq, products, client, shop, cashier)`` typed, one row per distinct
     seq whose text is exactly one JSON object."""
-    p = with_document(feed.select("seq", "value")).where(F.col("_p.is_object"))
-    t = p.select("seq", typed_transaction(F.col("_p.doc")).alias("t"))
+    p = with_document(feed.select("seq", "value"))
+    t = keep_when(p, F.col("_p.is_object"), typed_transaction(F.col("_p.doc")), "t", ["seq"])
     return distinct_records(t.select("seq", "t.*"))
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.arith import clock_text, pair_text
-from tillflow.functions.json_checks import products_items
 from tillflow.operators.parse import (
     buyer_columns,
     buyer_rows,
     distinct_records,
+    keep_when,
     line_items,
     price_columns,
     with_document,
@@ -102,7 +102,7 @@ def basket_size_distribution(feed: DataFrame) -> DataFrame:
     p = with_document(feed.select("seq", "value"))
     doc = F.when(F.col("_p.is_object"), F.col("_p.doc"))
     products = F.try_variant_get(doc, "$.products", "array<variant>")
-    sizes = distinct_records(p.select("seq", F.size(products).alias("n")).where(products.isNotNull()))
+    sizes = distinct_records(keep_when(p, products.isNotNull(), F.size(products), "n", ["seq"]))
     return sizes.groupBy(F.col("n").cast("int").alias("n_products")).agg(
         F.count(F.lit(1)).alias("transactions")
     )
@@ -153,10 +153,3 @@ def console_updates(feed: DataFrame, out_folder: str, *, bucket_width: int | Non
     lines = feed.sparkSession.read.parquet(path)
     print_lines(lines.orderBy("branch", "seq", "pos"), "line")
     return lines
-
-
-def products_array_sizes(feed: DataFrame) -> DataFrame:
-    """``(seq, n_products)`` of records whose products is an array."""
-    p = with_document(feed.select("seq", "value"))
-    items = products_items(F.when(F.col("_p.is_object"), F.col("_p.doc")))
-    return distinct_records(p.select("seq", F.size(items).alias("n_products")).where(items.isNotNull()))

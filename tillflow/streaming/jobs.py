@@ -106,9 +106,8 @@ def branch_rows(stream: DataFrame) -> DataFrame:
         F.array(F.struct(F.lit("buyers").alias("branch"), bc["sex"].alias("key"),
                          F.lit(None).cast("int").alias("pos"), F.lit(1).cast("long").alias("value"))),
     ).otherwise(F.array().cast(f"array<{entry}>"))
-    return p.select("seq", "ts", F.explode(F.concat(prices, buyer)).alias("r")).select(
-        "r.branch", "r.key", "seq", "r.pos", "r.value", "ts"
-    )
+    rows = p.select("seq", "ts", F.explode_outer(F.concat(prices, buyer)).alias("r"))
+    return rows.where(F.col("r").isNotNull()).select("r.branch", "r.key", "seq", "r.pos", "r.value", "ts")
 
 
 def whole_job_stream(stream: DataFrame, out: str, checkpoint: str, *, index_options: dict | None = None,
