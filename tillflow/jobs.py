@@ -383,3 +383,15 @@ def generate_transaction_stream(spark: SparkSession, folder: str, seed: int = DE
     run = run_folder(spark, "generate_transaction_stream")
     generated_stream(_replayed_feed(spark, folder, run), seed, f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out").drop("batch")
+
+
+# The strict error policy -----------------------------------------------------
+
+
+def strict_parse_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
+    """Run each branch under the strict policy (the job stops at the first
+    record the branch cannot read) and report, per branch, whether it
+    stopped and why: ``(branch, stopped, message)``."""
+    from tillflow.plans.strict import run_strict
+
+    return run_strict(_feed(spark, folder))
