@@ -395,3 +395,30 @@ def strict_parse_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
     from tillflow.plans.strict import run_strict
 
     return run_strict(_feed(spark, folder))
+
+
+def _replayed_pieces(spark: SparkSession, folder: str, run: str):
+    from tillflow.streaming.jobs import pieces_with_markers
+    from tillflow.streaming.replay import replay_stream
+
+    use_utc(spark)
+    return replay_stream(pieces_with_markers(read_chunks(spark, folder)), f"{run}/replay",
+                         batches=REPLAY_BATCHES, order="arrive")
+
+
+def stream_split_captured_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Frame captured pieces as they arrive (out of order, over micro-batches)."""
+    from tillflow.streaming.jobs import framing_stream
+
+    run = run_folder(spark, "stream_split_captured_bodies")
+    framing_stream(_replayed_pieces(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out").select("body_id", "doc_no", "endpoint_id", "value", "complete")
+
+
+def stream_land_captured_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Land captured pieces into a landing table continuously."""
+    from tillflow.streaming.jobs import landing_stream
+
+    run = run_folder(spark, "stream_land_captured_feed")
+    landing_stream(_replayed_pieces(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out")

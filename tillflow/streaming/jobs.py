@@ -161,3 +161,38 @@ def generated_stream(stream: DataFrame, seed: int, out: str, checkpoint: str) ->
         _write_batch(generate_transactions(seqs, seed), out, batch_id)
 
     run_to_end(stream.writeStream.foreachBatch(sink), checkpoint)
+
+
+def pieces_with_markers(chunks: DataFrame) -> DataFrame:
+    """Stored pieces (copies included) plus one end-of-body marker per body,
+    as ``PIECE_COLUMNS`` and an ``arrive`` order that scatters the pieces
+    (so bodies arrive out of order and spread over micro-batches) and puts
+    the markers last."""
+    from tillflow.streaming.framing import PIECE_COLUMNS, close_markers
+
+    pieces = chunks.select(*PIECE_COLUMNS[:-1]).withColumn("closed", F.lit(False))
+    scatter = F.pmod(F.xxhash64("chunk_id"), F.lit(1 << 40))
+    ends = close_markers(chunks).withColumn("arrive", F.lit(1 << 40))
+    return pieces.withColumn("arrive", scatter).unionByName(ends)
+
+
+def framing_stream(pieces: DataFrame, out: str, checkpoint: str) -> None:
+    """Append framed records from a stream of pieces to parquet at ``out``."""
+    from tillflow.streaming.framing import stream_frames
+
+    framed = stream_frames(pieces)
+    run_to_end(framed.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+
+
+def landing_stream(pieces: DataFrame, out: str, checkpoint: str) -> None:
+    """Land framed records from a stream of pieces into a landing table at
+    ``out``: ``(seq, body_id, doc_no, ts, endpoint_id, value, complete)``,
+    each record once (the file sink commits each micro-batch once)."""
+    from tillflow.streaming.framing import landed_seq, stream_frames
+
+    framed = stream_frames(pieces)
+    landed = framed.select(
+        landed_seq(F.col("body_id"), F.col("doc_no")).alias("seq"), "body_id", "doc_no", "ts", "endpoint_id",
+        "value", "complete",
+    )
+    run_to_end(landed.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
