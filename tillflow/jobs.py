@@ -422,3 +422,23 @@ def stream_land_captured_feed(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "stream_land_captured_feed")
     landing_stream(_replayed_pieces(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
+
+
+def flat_map_user_function(spark: SparkSession, folder: str) -> DataFrame:
+    """The generic flat-map with the buyer branch's per-record function:
+    ``(seq, pos, sex, one)`` per buyer-valid record."""
+    from tillflow.operators.udf import flat_map, sex_pairs
+
+    records = parse.distinct_records(_feed(spark, folder))
+    return flat_map(records, sex_pairs, "sex STRING, one BIGINT")
+
+
+def running_reduce_user_function(spark: SparkSession, folder: str) -> DataFrame:
+    """The generic running reduce with a keyed count: per sex, every step of
+    the fold over the flat-mapped ``(sex, 1)`` rows in seq order:
+    ``(seq, sex, label, n)``."""
+    from tillflow.operators.udf import add_count, first_count, running_reduce
+
+    pairs = flat_map_user_function(spark, folder).select("seq", "sex", "one")
+    folded = running_reduce(pairs, "sex", ["seq"], first_count, add_count, "label STRING, n BIGINT")
+    return folded.select("seq", "sex", "label", "n")

@@ -136,3 +136,26 @@ def first_revenue(row: dict) -> dict:
 def add_revenue(previous: dict, row: dict) -> dict:
     """Later updates: label ``Sum``, total = previous total + line total."""
     return {"label": "Sum", "total": previous["total"] + row["line_total"]}
+
+
+# The buyer branch as plain per-record functions ----------------------------
+
+
+def sex_pairs(record: dict) -> list[tuple[str, int]]:
+    """The buyer branch's per-record function: one ``(client.sex, 1)`` pair;
+    raises on a record it cannot read."""
+    obj = json.loads(record["value"].strip(" \t\n\r"))
+    client = obj.get("client") if isinstance(obj, dict) else None
+    if not isinstance(client, dict) or not isinstance(client.get("sex"), str):
+        raise ValueError("client.sex is missing or not a string")
+    return [(client["sex"], 1)]
+
+
+def first_count(row: dict) -> dict:
+    """A key's first update passes through: the key and its count 1."""
+    return {"label": row["sex"], "n": row["one"]}
+
+
+def add_count(previous: dict, row: dict) -> dict:
+    """Later updates keep the key as label and add the row's count."""
+    return {"label": previous["label"], "n": previous["n"] + row["one"]}
