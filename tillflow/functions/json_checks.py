@@ -17,8 +17,10 @@ value is a VARIANT, whose leaf types tell a JSON string from a number, which
 
 Numbers follow the reading rules of the transaction format: a JSON number or
 a numeric string, truncated toward zero, that must fit a signed 32-bit int.
-Everything here is a native expression, so it stays inside whole-stage code
-generation; no Python runs per row.
+Everything here is a native JVM expression; no Python runs per row.  The
+per-element checks of ``products`` run inside ``transform`` lambdas, which
+Spark evaluates without code generation, so they are kept to two light
+passes.
 """
 
 from __future__ import annotations
@@ -64,16 +66,46 @@ def products_items(doc: Column) -> Column:
     Null when ``products`` is missing, null or not an array.  An element that
     is not an object yields a struct of nulls with ``ok`` false; ``ok`` is true
     when the element has a string name and both numbers read as INT.
+
+    Lambdas are evaluated without code generation or shared subexpressions,
+    so the work is split in two passes: the first pulls out each leaf with
+    its type and text once, the second decides from those plain fields.
     """
     products = F.try_variant_get(doc, "$.products", "array<variant>")
-    return F.transform(products, _item)
+    return F.transform(F.transform(products, _leaves), _decide)
+
 
+def _leaf(v: Column, prefix: str) -> list[Column]:
+    return [
+        F.schema_of_variant(v).alias(f"{prefix}_kind"),
+        v.cast("string").alias(f"{prefix}_text"),
+        F.try_variant_get(v, "$", "double").alias(f"{prefix}_num"),
+    ]
 
-def _item(e: Column) -> Column:
+
+def _leaves(e: Column) -> Column:
     fields = F.try_variant_get(e, "$", ITEM_FIELDS)
-    name_s = variant_string(fields.getField("name"))
-    amount_i = variant_int32(fields.getField("amount"))
-    price_i = variant_int32(fields.getField("pricePerUnit"))
+    return F.struct(
+        *_leaf(fields.getField("name"), "n"),
+        *_leaf(fields.getField("amount"), "a"),
+        *_leaf(fields.getField("pricePerUnit"), "p"),
+    )
+
+
+def _int32_of(x: Column, prefix: str) -> Column:
+    kind, text, num = (x.getField(f"{prefix}_{f}") for f in ("kind", "text", "num"))
+    as_double = F.when(
+        kind == "STRING",
+        F.when(F.regexp_like(text, F.lit(NUMERIC_TEXT)), text.try_cast("double")),
+    ).when((kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL"), num)
+    in_range = (as_double > F.lit(float(INT32_MIN - 1))) & (as_double < F.lit(float(INT32_MAX + 1)))
+    return F.when(in_range, as_double.cast("int"))
+
+
+def _decide(x: Column) -> Column:
+    name_s = F.when(x.getField("n_kind") == "STRING", x.getField("n_text"))
+    amount_i = _int32_of(x, "a")
+    price_i = _int32_of(x, "p")
     ok = name_s.isNotNull() & amount_i.isNotNull() & price_i.isNotNull()
     return F.struct(
         name_s.alias("name"),
