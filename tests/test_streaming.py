@@ -9,7 +9,7 @@ import brute
 from tillflow import jobs
 from tillflow.operators.parse import buyer_rows, line_items
 from tillflow.streaming import state
-from tillflow.streaming.replay import publish_ranges, run_to_end, stage_ranges
+from tillflow.streaming.replay import files_per_range, publish_ranges, run_to_end, stage_ranges
 
 
 def test_stream_equals_batch(spark, sf001):
@@ -45,10 +45,11 @@ def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, sf001):
     run = tempfile.mkdtemp(prefix="tillflow-restart-")
     feed = spark.read.parquet(f"{sf001}/feed_events.parquet")
     staged = stage_ranges(feed, run, 6)
+    files = files_per_range(spark, staged)
     stream_dir, out, ckpt = f"{run}/stream", f"{run}/out", f"{run}/ckpt"
 
     def run_once():
-        src = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(stream_dir)
+        src = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files).parquet(stream_dir)
         rev = state.stream_revenue_updates(line_items(src, extra=("ts",)))
         run_to_end(rev.writeStream.format("parquet").option("path", f"{out}/rev").outputMode("append"),
                    f"{ckpt}/rev")
@@ -56,9 +57,9 @@ def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, sf001):
         run_to_end(b.writeStream.format("parquet").option("path", f"{out}/buy").outputMode("append"),
                    f"{ckpt}/buy")
 
-    publish_ranges(spark, staged[:2], stream_dir)
+    publish_ranges(spark, staged[:2], stream_dir, files)
     run_once()
-    publish_ranges(spark, staged[2:], stream_dir)
+    publish_ranges(spark, staged[2:], stream_dir, files)
     run_once()
     recs = brute.records(sf001)
     rev = spark.read.parquet(f"{out}/rev").collect()

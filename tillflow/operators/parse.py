@@ -25,16 +25,6 @@ _NOT_VALUE = "not exactly one JSON value"
 _NOT_OBJECT = "not a JSON object"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when its scan yields fewer
-    partitions than the cluster runs in parallel (a small table stored as
-    one row group); large inputs, and streams, are left as they are."""
-    if df.isStreaming:
-        return df
-    parallel = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(parallel) if df.rdd.getNumPartitions() < parallel else df
-
-
 def with_document(feed: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_p`` = ``(doc, is_object)``, the strict parse of ``value``, and
     ``_items``, the checked products elements (see ``products_items``).
@@ -42,7 +32,7 @@ def with_document(feed: DataFrame, value: str = "value") -> DataFrame:
     Both are computed in their own projections, so later expressions that
     use them several times read the computed columns instead of parsing
     again."""
-    p = spread(feed).withColumn("_p", parse_document(F.col(value)))
+    p = feed.withColumn("_p", parse_document(F.col(value)))
     return p.withColumn("_items", products_items(F.when(F.col("_p.is_object"), F.col("_p.doc"))))
 
 

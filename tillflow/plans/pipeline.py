@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.plans.endpoints import readable_endpoints
 from tillflow.sources.http import read_http_stream
 from tillflow.streaming.jobs import whole_job_stream
-from tillflow.streaming.replay import publish_ranges, run_to_end, stage_ranges
+from tillflow.streaming.replay import files_per_range, publish_ranges, run_to_end, stage_ranges
 
 FEED_SCHEMA = "seq BIGINT, ts TIMESTAMP, endpoint_id BIGINT, value STRING"
 
@@ -36,17 +36,23 @@ def land_live(spark: SparkSession, endpoints: list[dict], landing: str, checkpoi
     run_to_end(stream.writeStream.format("parquet").option("path", landing), checkpoint)
 
 
-def backfill(feed: DataFrame, folder: str, batches: int) -> str:
-    """Publish a stored landing table into ``folder/landing`` in seq order."""
+def backfill(feed: DataFrame, folder: str, batches: int) -> tuple[str, int]:
+    """Publish a stored landing table into ``folder/landing`` in seq order;
+    returns the folder and the number of files per published range."""
+    spark = feed.sparkSession
     landing = f"{folder}/landing"
-    publish_ranges(feed.sparkSession, stage_ranges(feed, f"{folder}/backfill", batches), landing)
-    return landing
+    staged = stage_ranges(feed, f"{folder}/backfill", batches)
+    files = files_per_range(spark, staged)
+    publish_ranges(spark, staged, landing, files)
+    return landing, files
 
 
-def run_job(spark: SparkSession, landing: str, folder: str, *, index_options: dict | None = None) -> None:
-    """Run both branches over everything landed so far, continuing the state
-    of earlier runs from ``folder/checkpoint``."""
-    stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+def run_job(spark: SparkSession, landing: str, folder: str, files: int, *,
+            index_options: dict | None = None) -> None:
+    """Run both branches over everything landed so far, ``files`` files per
+    micro-batch, continuing the state of earlier runs from
+    ``folder/checkpoint``."""
+    stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files).parquet(landing)
     whole_job_stream(stream, f"{folder}/out", f"{folder}/checkpoint", index_options=index_options,
                      print_to_console=False)
 
@@ -56,8 +62,8 @@ def backfill_then_live(feed: DataFrame, endpoints: list[dict], folder: str, *, b
     """Replay the stored feed through the job, then land one live round and
     continue with the same checkpointed state; returns all updates."""
     spark = feed.sparkSession
-    landing = backfill(feed.select("seq", "ts", "endpoint_id", "value"), folder, batches)
-    run_job(spark, landing, folder)
+    landing, files = backfill(feed.select("seq", "ts", "endpoint_id", "value"), folder, batches)
+    run_job(spark, landing, folder, files)
     land_live(spark, endpoints, landing, f"{folder}/live_checkpoint", **live_options)
-    run_job(spark, landing, folder)
+    run_job(spark, landing, folder, files)
     return spark.read.parquet(f"{folder}/out/updates")

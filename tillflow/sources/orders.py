@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.sources.tables import read_table
+from tillflow.sources.tables import read_table, spread
 
 
 def _sex(custkey: Column) -> Column:
@@ -78,7 +78,7 @@ def build_buyer_documents(orders: DataFrame) -> DataFrame:
 def read_order_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three order tables, pruned to the columns transactions use."""
     return (
-        read_table(spark, folder, "orders", ["o_orderkey", "o_custkey", "o_orderdate"]),
-        read_table(spark, folder, "lineitem", ["l_orderkey", "l_linenumber", "l_partkey", "l_quantity"]),
+        spread(read_table(spark, folder, "orders", ["o_orderkey", "o_custkey", "o_orderdate"])),
+        spread(read_table(spark, folder, "lineitem", ["l_orderkey", "l_linenumber", "l_partkey", "l_quantity"])),
         read_table(spark, folder, "part", ["p_partkey", "p_name", "p_retailprice"]),
     )
