@@ -123,3 +123,28 @@ def test_odd_tables(spark, odd):
     got = {(r.seq, r.pos): (r.name, r.line_total, r.label, r.total)
            for r in running.running_revenue(feed, bucket_width=50).collect()}
     assert got == brute.running_revenue(recs)
+
+
+def test_latest_equals_last_each(spark, sf001):
+    feed = spark.read.parquet(f"{sf001}/feed_events.parquet")
+    each = running.running_revenue(feed).collect()
+    last = {}
+    for r in sorted(each, key=lambda r: (r.seq, r.pos)):
+        last[r.name] = r.total
+    latest = {r.name: r.total for r in running.running_revenue(feed, emit="latest").collect()}
+    assert latest == last
+
+
+def test_parse_transactions_policies(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from tillflow.operators.parse import parse_transactions
+
+    feed = feed_of(spark, [GOLDEN[0], "not json"])
+    tagged = {r.seq: r.error for r in parse_transactions(feed, "buyers", "tag").collect()}
+    assert tagged[0] is None and tagged[1]
+    full = {r.seq: r for r in parse_transactions(feed, "all", "tag").collect()}
+    assert full[0].transaction.client.sex == "F" and full[0].transaction.client.age is None
+    with pytest.raises(PySparkException):
+        parse_transactions(feed, "price", "fail").collect()

@@ -201,3 +201,33 @@ def raise_on_error(df: DataFrame, error: str = "error", what: str = "record") ->
     policy); otherwise pass rows through unchanged."""
     msg = F.concat(F.lit(f"unreadable {what} at seq "), F.col("seq").cast("string"), F.lit(": "), F.col(error))
     return df.withColumn(error, F.when(F.col(error).isNull(), F.col(error)).otherwise(F.raise_error(msg)))
+
+
+def parse_transactions(raw: DataFrame, need: str = "price", on_error: str = "fail") -> DataFrame:
+    """Read landed records for one branch.
+
+    ``need`` names what must be readable: ``"price"`` (products with names
+    and 32-bit numbers), ``"buyers"`` (``client.sex``) or ``"all"`` (the full
+    typed record, any leaf that does not convert left null; only the record
+    itself must be one JSON object).  ``on_error="fail"`` stops the job at
+    the first unreadable record; ``"tag"`` keeps every record with an
+    ``error`` column (null when readable).
+    """
+    if on_error not in ("fail", "tag"):
+        raise ValueError("on_error must be 'fail' or 'tag'")
+    p = with_document(raw.select("seq", "value"))
+    if need == "price":
+        c = price_columns(F.col("value"), F.col("_p"))
+        out = p.select("seq", F.when(c["valid"], c["items"]).alias("items"), c["error"].alias("error"))
+    elif need == "buyers":
+        c = buyer_columns(F.col("value"), F.col("_p"))
+        out = p.select("seq", c["sex"].alias("sex"), c["error"].alias("error"))
+    elif need == "all":
+        from tillflow.operators.typed import typed_transaction
+
+        error = _shape_error(F.col("value"), F.col("_p"))
+        doc = F.when(F.col("_p.is_object"), typed_transaction(F.col("_p.doc")))
+        out = p.select("seq", doc.alias("transaction"), error.alias("error"))
+    else:
+        raise ValueError("need must be 'price', 'buyers' or 'all'")
+    return raise_on_error(out, what=f"{need} record") if on_error == "fail" else out

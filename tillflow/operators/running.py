@@ -134,9 +134,19 @@ def revenue_updates(lines: DataFrame, *, bucket_width: int, base: DataFrame | No
     )
 
 
-def running_revenue(feed: DataFrame, *, bucket_width: int | None = None) -> DataFrame:
+def running_revenue(feed: DataFrame, *, bucket_width: int | None = None, emit: str = "each") -> DataFrame:
     """Running revenue per product name, one row per line item of every
-    price-valid record: ``(seq, pos, name, line_total, label, total)``."""
+    price-valid record: ``(seq, pos, name, line_total, label, total)``.
+
+    ``emit="latest"`` gives only the last value per name instead,
+    ``(name, total, updates, last_seq)``, from a map-side-combined
+    aggregation."""
+    if emit == "latest":
+        from tillflow.operators.latest import latest_revenue_per_product
+
+        return latest_revenue_per_product(feed)
+    if emit != "each":
+        raise ValueError("emit must be 'each' or 'latest'")
     width = bucket_width or seq_bucket_width(feed)
     return revenue_updates(line_items(feed), bucket_width=width)
 
@@ -163,7 +173,14 @@ def count_updates(rows: DataFrame, key: str, *, bucket_width: int, base: DataFra
     return r.select("seq", key, F.col("total").alias("n"))
 
 
-def running_buyer_counts(feed: DataFrame, *, bucket_width: int | None = None) -> DataFrame:
-    """Running count of buyer-valid records per exact sex: ``(seq, sex, n)``."""
+def running_buyer_counts(feed: DataFrame, *, bucket_width: int | None = None, emit: str = "each") -> DataFrame:
+    """Running count of buyer-valid records per exact sex: ``(seq, sex, n)``;
+    with ``emit="latest"`` the final ``(sex, n, last_seq)`` per sex."""
+    if emit == "latest":
+        from tillflow.operators.latest import latest_buyer_counts
+
+        return latest_buyer_counts(feed)
+    if emit != "each":
+        raise ValueError("emit must be 'each' or 'latest'")
     width = bucket_width or seq_bucket_width(feed)
     return count_updates(buyer_rows(feed), "sex", bucket_width=width)
