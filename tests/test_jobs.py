@@ -57,7 +57,7 @@ def test_latest_top_and_estimates(spark, sf001, recs):
         last[name] = seq
     got = {r.name: (r.total, r.updates, r.last_seq) for r in jobs.latest_revenue_per_product(spark, sf001).collect()}
     assert got == {n: (totals[n], counts[n], last[n]) for n in totals}
-    ranked = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-16-be")))[:20]
+    ranked = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
     top = [(r.rank, r.name, r.total) for r in jobs.top_products_by_revenue(spark, sf001).orderBy("rank").collect()]
     assert [(n, t) for _, n, t in top] == ranked
     assert [r for r, _, _ in top] == list(range(1, 21))
@@ -183,3 +183,18 @@ def test_endpoints(spark, sf001):
     for r in rows:
         ok = r["url"] is not None and r["max_retries"] >= -1 and r["retry_delay_ms"] >= 0
         assert got[r["endpoint_id"]] == (ok, r["read_timeout_ms"] or 5000, ok)
+
+
+def test_rate_stream_generates_demo_documents(spark):
+    from tillflow.sources.generator import generated_rate_stream
+
+    run = __import__("tempfile").mkdtemp(prefix="tillflow-rate-")
+    stream = generated_rate_stream(spark, seed=7, rows_per_batch=50)
+    q = (stream.writeStream.format("parquet").option("path", f"{run}/out")
+         .option("checkpointLocation", f"{run}/ckpt").trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = spark.read.parquet(f"{run}/out").collect()
+    assert rows and len({r.seq for r in rows}) == len(rows)
+    for r in rows:
+        assert r.sex == ("F" if _h(7, r.seq, "sex") % 2 == 0 else "M")
+        assert json.loads(r.value)["products"][0]["amount"] == r.amount
