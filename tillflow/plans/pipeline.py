@@ -67,3 +67,12 @@ def backfill_then_live(feed: DataFrame, endpoints: list[dict], folder: str, *, b
     land_live(spark, endpoints, landing, f"{folder}/live_checkpoint", **live_options)
     run_job(spark, landing, folder, files)
     return spark.read.parquet(f"{folder}/out/updates")
+
+
+def run_pipeline(source: DataFrame, out: str, checkpoint: str, *, index_options: dict | None = None,
+                 print_to_console: bool = True) -> None:
+    """One read of a streaming feed drives both running aggregates and all
+    three sinks: the update table at ``out``, the search index (when
+    ``index_options`` are given) and the console.  Runs until the available
+    input is processed; state continues from ``checkpoint``."""
+    whole_job_stream(source, out, checkpoint, index_options=index_options, print_to_console=print_to_console)

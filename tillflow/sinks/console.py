@@ -31,3 +31,18 @@ def print_batch(batch: DataFrame, batch_id: int, column: str = "line") -> None:
 
     A micro-batch replayed after a failure may print its lines again."""
     print_lines(batch, column)
+
+
+def write_console(df: DataFrame, column: str = "line", checkpoint: str | None = None):
+    """Print ``column`` of a batch DataFrame now, or of a streaming one per
+    micro-batch (returns the started query; ``checkpoint`` is required)."""
+    if not df.isStreaming:
+        print_lines(df, column)
+        return None
+    if checkpoint is None:
+        raise ValueError("a streaming console sink needs a checkpoint folder")
+    return (
+        df.writeStream.foreachBatch(lambda batch, batch_id: print_batch(batch, batch_id, column))
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
