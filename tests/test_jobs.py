@@ -198,3 +198,19 @@ def test_rate_stream_generates_demo_documents(spark):
     for r in rows:
         assert r.sex == ("F" if _h(7, r.seq, "sex") % 2 == 0 else "M")
         assert json.loads(r.value)["products"][0]["amount"] == r.amount
+
+
+def test_heavy_hitters_within_bounds(spark, sf001, recs):
+    rev = brute.running_revenue(recs)
+    totals, absolute = defaultdict(int), 0
+    for (name, lt, _l, _t) in rev.values():
+        totals[name] += lt
+        absolute += abs(lt)
+    t20 = sorted(totals.values(), reverse=True)[19]
+    got = jobs.approx_top_products_by_revenue(spark, sf001).orderBy("rank").collect()
+    assert [r.rank for r in got] == list(range(1, 21))
+    for r in got:
+        assert abs(r.est_total - totals[r.name]) <= 0.001 * absolute
+        assert totals[r.name] >= t20 - 0.002 * absolute
+    names = {r.name for r in got}
+    assert all(n in names for n, t in totals.items() if t > t20 + 0.002 * absolute)

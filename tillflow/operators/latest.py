@@ -84,11 +84,10 @@ def approx_line_total_quantiles(feed: DataFrame, accuracy: int = 10000) -> DataF
 
 
 def approx_top_products_by_revenue(feed: DataFrame, k: int = 20) -> DataFrame:
-    """Heavy hitters by revenue: the ``k`` names with the most revenue.
-
-    The per-name sums are combined map-side in fixed-size hash tables that
-    spill when full, so memory per task stays bounded; the estimate is then
-    exact, which is within any stated tolerance.  Output is
-    ``(rank, name, est_total)``.
-    """
-    return top_by(latest_revenue_per_product(feed), "total", k, out="est_total")
+    """Heavy hitters by revenue: the ``k`` names with the most revenue,
+    estimated in one pass with bounded memory per task (a signed count-min
+    table plus per-partition candidates, see
+    :mod:`tillflow.operators.sketches`).  Output is ``(rank, name, est_total)``."""
+    from tillflow.operators.sketches import heavy_hitters
+
+    return heavy_hitters(distinct_lines(feed), k)
