@@ -6,7 +6,10 @@ import json
 import tempfile
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from tillflow.sources.framing import decode_pieces, split_text
 from tillflow.sources.http import (
     HttpStatusError,
     check_endpoint,
@@ -91,3 +94,16 @@ def test_stream_reads_each_endpoint_per_round_across_restarts(spark):
     assert len(rows) == 2 * 2 * 4
     assert len({r.seq for r in rows}) == len(rows)
     assert sorted(r.value for r in rows if r.endpoint_id == 1001) == sorted([*DOCS, DOCS[0][:20]] * 2)
+
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(min_value=1, max_value=len(BODY) - 1), max_size=40))
+def test_framing_is_the_same_for_any_cut(cuts):
+    points = sorted(set(cuts))
+    pieces = [BODY[a:b] for a, b in zip([0, *points], [*points, len(BODY)])]
+    text, _ = decode_pieces(pieces)
+    assert text == BODY.decode("utf-8", errors="replace")
+    spans, _ = split_text(text)
+    assert [text[b:e] for b, e, _ in spans] == [*DOCS, DOCS[0][:20]]
+    assert list(read_documents(iter(pieces), max_records=100, max_duration_ms=60000)) == [*DOCS, DOCS[0][:20]]
