@@ -16,16 +16,14 @@ result over a whole stream equals the batch framing of
 
 from __future__ import annotations
 
-import codecs
 import pickle
-from bisect import bisect_right
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillflow.sources.framing import FRAMED_SCHEMA, split_text
+from tillflow.sources.framing import FRAMED_SCHEMA, BodyFramer
 
 STATE_SCHEMA = "blob BINARY"
 PIECE_COLUMNS = ["chunk_id", "body_id", "endpoint_id", "chunk_no", "received_at", "payload", "closed"]
@@ -44,68 +42,8 @@ def close_markers(pieces: DataFrame) -> DataFrame:
     )
 
 
-class _Body:
-    """Framing state of one body."""
-
-    def __init__(self):
-        self.next_no = 0
-        self.pending: dict[int, tuple[bytes, object]] = {}
-        self.cut = b""
-        self.text = ""
-        self.ends: list[int] = []
-        self.stamps: list[object] = []
-        self.doc_no = 0
-        self.endpoint = None
-        self.started = None
-        self.last_stamp = None
-
-    def _decode(self, data: bytes, stamp, final: bool) -> None:
-        dec = codecs.getincrementaldecoder("utf-8")(errors="replace")
-        dec.setstate((self.cut, 0))
-        s = dec.decode(data, final=final)
-        self.cut = dec.getstate()[0]
-        self.text += s
-        self.ends.append(len(self.text))
-        self.stamps.append(stamp)
-        self.last_stamp = stamp
-
-    def add(self, chunk_no: int, data: bytes, stamp) -> None:
-        if chunk_no >= self.next_no and chunk_no not in self.pending:
-            self.pending[chunk_no] = (data, stamp)
-        if chunk_no == 0:
-            self.started = stamp
-
-    def advance(self, final: bool) -> None:
-        while self.next_no in self.pending:
-            data, stamp = self.pending.pop(self.next_no)
-            self.next_no += 1
-            self._decode(data, stamp, final=False)
-        if final:
-            for no in sorted(self.pending):
-                data, stamp = self.pending.pop(no)
-                self._decode(data, stamp, final=False)
-            if self.last_stamp is not None:
-                self._decode(b"", self.last_stamp, final=True)
-
-    def frame(self, final: bool):
-        spans, stop = split_text(self.text, 0, final=final)
-        out = []
-        for b, e, complete in spans:
-            piece = min(bisect_right(self.ends, e - 1), len(self.ends) - 1)
-            out.append((self.doc_no, self.text[b:e], complete, self.stamps[piece]))
-            self.doc_no += 1
-        if stop:
-            keep = bisect_right(self.ends, stop - 1)
-            self.text = self.text[stop:]
-            self.ends = [x - stop for x in self.ends[keep:]] or []
-            self.stamps = self.stamps[keep:]
-            if not self.ends:
-                self.ends, self.stamps = [], []
-        return out
-
-
 def frame_state_fn(key, pdfs, state: GroupState):
-    body = pickle.loads(state.get[0]) if state.exists else _Body()
+    body = pickle.loads(state.get[0]) if state.exists else BodyFramer()
     pdf = pd.concat(list(pdfs), ignore_index=True)
     closed = False
     for r in pdf.itertuples(index=False):
