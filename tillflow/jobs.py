@@ -19,7 +19,9 @@ from tillflow.plans import captures, restart
 from tillflow.plans import endpoints as endpoint_plans
 from tillflow.plans import feed as feed_plans
 from tillflow.plans import orders as order_plans
-from tillflow.session import run_folder, use_utc
+from tillflow.deploy import ship_package
+from tillflow.session import run_folder
+from tillflow.session import use_utc as _use_utc
 from tillflow.sources import generator
 from tillflow.sources.tables import read_chunks, read_feed, read_table
 
@@ -27,6 +29,13 @@ from tillflow.sources.tables import read_chunks, read_feed, read_table
 DEMO_SEED = 42
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Prepare the session for a job: compute in UTC, and make this package
+    importable by the Python workers (once per Spark context)."""
+    _use_utc(spark)
+    ship_package(spark)
+
+
 def _feed(spark: SparkSession, folder: str, columns=("seq", "value")) -> DataFrame:
     use_utc(spark)
     return read_feed(spark, folder, columns)
@@ -178,6 +187,7 @@ def resume_buyer_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_feed_endpoints(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
     checked = endpoint_plans.validate_feed_endpoints(read_table(spark, folder, "feed_endpoints"))
     return checked.select("endpoint_id", "valid", "read_timeout_ms", "error")
 

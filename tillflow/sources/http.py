@@ -211,6 +211,15 @@ class HttpFeedDataSource(DataSource):
 
 
 def register(spark) -> None:
+    """Register the source.  Spark starts the stream reader in a Python
+    process of its own on the Spark driver, which need not see this package,
+    so the source and the framing it uses are sent by value."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    for name in ("tillflow.sources.http", "tillflow.sources.framing"):
+        cloudpickle.register_pickle_by_value(sys.modules[name])
     spark.dataSource.register(HttpFeedDataSource)
 
 
