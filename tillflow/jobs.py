@@ -311,7 +311,7 @@ def replay_feed_as_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     run = run_folder(spark, "replay_feed_as_stream")
     replayed_batches(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
-    return _batches(spark, f"{run}/out").select("seq", "ts", "endpoint_id", "value", "batch")
+    return _batches(spark, f"{run}/out").select("seq", "ts", "endpoint_id", "value", F.col("batch").cast("long"))
 
 
 def stream_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
