@@ -67,3 +67,27 @@ def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, sf001):
     assert {(r.seq, r.pos): (r.name, r.line_total, r.label, r.total) for r in rev} == brute.running_revenue(recs)
     buy = spark.read.parquet(f"{out}/buy").collect()
     assert {r.seq: (r.sex, r.n) for r in buy} == brute.running_buyers(recs) and len(buy) == len({r.seq for r in buy})
+
+
+def test_whole_job_restart_equals_batch(spark, sf001):
+    from tillflow.streaming.jobs import whole_job_stream
+
+    run = tempfile.mkdtemp(prefix="tillflow-whole-")
+    feed = spark.read.parquet(f"{sf001}/feed_events.parquet")
+    staged = stage_ranges(feed, run, 5)
+    files = files_per_range(spark, staged)
+    stream_dir = f"{run}/stream"
+
+    def run_once():
+        src = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files).parquet(stream_dir)
+        whole_job_stream(src, f"{run}/out", f"{run}/ckpt", print_to_console=False)
+
+    publish_ranges(spark, staged[:3], stream_dir, files)
+    run_once()
+    publish_ranges(spark, staged[3:], stream_dir, files)
+    run_once()
+    lines = spark.read.parquet(f"{run}/out/lines").collect()
+    assert len(lines) == len({(r.branch, r.seq, r.pos) for r in lines})
+    streamed = {(r.branch, r.seq, r.pos): r.line for r in lines}
+    batch = {(r.branch, r.seq, r.pos): r.line for r in jobs.console_updates(spark, sf001).collect()}
+    assert streamed == batch
