@@ -4,13 +4,13 @@ The price branch needs ``products`` with a string ``name`` and 32-bit
 ``amount`` and ``pricePerUnit`` in every element; the buyer branch needs only
 ``client.sex`` as a string.  Each branch checks only its own fields, so a
 record broken for one branch still counts in the other.  Invalid records are
-tagged with an error text instead of stopping the job; ``strict`` callers
-can turn the first error into a failure.
+tagged with an error text instead of stopping the job;
+``parse_transactions(on_error="fail")`` turns the first error into a failure.
 
-All functions are narrow transformations (no shuffle) and work on batch and
+The checks are narrow transformations (no shuffle) and work on batch and
 streaming DataFrames alike.  Rows stored twice under one ``seq`` are copies;
-:func:`distinct_records` keeps one, after the text has been reduced to a few
-small columns so the deduplicating shuffle moves little data.
+the per-record outputs keep one with :func:`distinct_records`, a single
+shuffle made after the text has been reduced to a few small columns.
 """
 
 from __future__ import annotations
