@@ -91,3 +91,24 @@ def test_whole_job_restart_equals_batch(spark, sf001):
     streamed = {(r.branch, r.seq, r.pos): r.line for r in lines}
     batch = {(r.branch, r.seq, r.pos): r.line for r in jobs.console_updates(spark, sf001).collect()}
     assert streamed == batch
+
+
+def test_copies_in_a_later_batch_count_once(spark, sf001):
+    run = tempfile.mkdtemp(prefix="tillflow-late-copies-")
+    feed = spark.read.parquet(f"{sf001}/feed_events.parquet")
+    staged = stage_ranges(feed, run, 4)
+    stream_dir = f"{run}/stream"
+    publish_ranges(spark, staged, stream_dir, 1)
+    # A landing batch written again later: copies of the first rows.
+    feed.orderBy("seq").limit(300).coalesce(1).write.mode("append").parquet(stream_dir)
+    src = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(stream_dir)
+    rev = state.stream_revenue_updates(line_items(src, extra=("ts",)))
+    run_to_end(rev.writeStream.format("parquet").option("path", f"{run}/rev").outputMode("append"), f"{run}/c1")
+    b = state.stream_buyer_updates(buyer_rows(src))
+    run_to_end(b.writeStream.format("parquet").option("path", f"{run}/buy").outputMode("append"), f"{run}/c2")
+    recs = brute.records(sf001)
+    rev_rows = spark.read.parquet(f"{run}/rev").collect()
+    assert len(rev_rows) == len({(r.seq, r.pos) for r in rev_rows})
+    assert {(r.seq, r.pos): (r.name, r.line_total, r.label, r.total) for r in rev_rows} == brute.running_revenue(recs)
+    buy = {r.seq: (r.sex, r.n) for r in spark.read.parquet(f"{run}/buy").collect()}
+    assert buy == brute.running_buyers(recs)

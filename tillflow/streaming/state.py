@@ -4,12 +4,15 @@ A native streaming aggregation emits one row per key per micro-batch, and
 ordered window functions are not allowed on streams, so per-row running
 values use ``applyInPandasWithState``: one state row per key, kept for the
 life of the query (no timeout) and checkpointed with the query.  The state
-is ``(total, rows_seen)``; the count, not the total, decides whether a row is
-a key's first, since a total of 0 does not mean "never seen".
+is ``(total, rows_seen, last_seq, last_pos)``; the count, not the total,
+decides whether a row is a key's first, since a total of 0 does not mean
+"never seen".
 
 Rows of a key may arrive in several Arrow chunks and in any order inside a
-micro-batch, so they are gathered, de-duplicated (copies of a stored row
-share a micro-batch when the source follows seq) and sorted before folding.
+micro-batch, so they are gathered, de-duplicated and sorted before folding.
+The stream follows seq, so a row at or below the last ``(seq, pos)`` already
+folded for its key is a copy of a stored row that came in an earlier
+micro-batch, and is skipped as well.
 A micro-batch holds a bounded slice of the stream, so a hot key's slice is
 bounded too.
 """
@@ -22,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-STATE_SCHEMA = "total LONG, rows_seen LONG"
+STATE_SCHEMA = "total LONG, rows_seen LONG, last_seq LONG, last_pos INT"
 
 
 def _gather(pdfs: Iterator[pd.DataFrame], identity: list[str], order: list[str]) -> pd.DataFrame:
@@ -30,14 +33,26 @@ def _gather(pdfs: Iterator[pd.DataFrame], identity: list[str], order: list[str])
     return pdf.drop_duplicates(subset=identity).sort_values(order, kind="stable")
 
 
+def _after(pdf: pd.DataFrame, identity: list[str], last_seq, last_pos) -> pd.DataFrame:
+    """Rows strictly after ``(last_seq, last_pos)`` in stream order."""
+    if last_seq is None:
+        return pdf
+    if len(identity) == 1:
+        return pdf[pdf["seq"] > last_seq]
+    pos = pdf["pos"].fillna(-1)
+    return pdf[(pdf["seq"] > last_seq) | ((pdf["seq"] == last_seq) & (pos > last_pos))]
+
+
 def _running(key, pdfs, state: GroupState, identity, order, value):
-    total, seen = state.get if state.exists else (0, 0)
-    pdf = _gather(pdfs, identity, order)
+    total, seen, last_seq, last_pos = state.get if state.exists else (0, 0, None, None)
+    pdf = _after(_gather(pdfs, identity, order), identity, last_seq, last_pos)
     vals = pdf[value].astype("int64").to_numpy()
     totals = total + vals.cumsum()
     counts = seen + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
     if len(pdf):
-        state.update((int(totals[-1]), int(counts[-1])))
+        tail = pdf.iloc[-1]
+        pos = int(tail["pos"]) if len(identity) > 1 and pd.notna(tail["pos"]) else -1
+        state.update((int(totals[-1]), int(counts[-1]), int(tail["seq"]), pos))
     return pdf.assign(_total=totals, _count=counts)
 
 
@@ -86,6 +101,10 @@ LATEST_STATE = "total LONG, updates LONG, last_seq LONG"
 def _latest(key, pdfs, state: GroupState, identity, value):
     total, updates, last = state.get if state.exists else (0, 0, None)
     pdf = pd.concat(list(pdfs), ignore_index=True).drop_duplicates(subset=identity)
+    if last is not None:
+        # Rows of a record arrive together, so anything at or below the last
+        # seq folded for this key is a copy from an earlier micro-batch.
+        pdf = pdf[pdf["seq"] > last]
     if len(pdf) == 0:
         return None
     total += int(pdf[value].astype("int64").sum())
