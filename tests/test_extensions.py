@@ -67,3 +67,17 @@ def test_bulk_batching_and_ids(spark):
     assert sorted(r["actions"] for r in reqs) == [5, 10, 10]
     ids = sorted(i for r in reqs for i in r["ids"])
     assert ids == sorted(f"prices-{i}-0" for i in range(25))
+
+
+def test_write_console_batch_and_stream(spark):
+    from tillflow.sinks.console import write_console
+
+    lines = spark.createDataFrame([("(F,1)",), ("(Sum,170)",)], "line STRING")
+    assert write_console(lines) is None
+    run = tempfile.mkdtemp(prefix="tillflow-console-")
+    lines.write.parquet(f"{run}/in")
+    stream = spark.readStream.schema("line STRING").parquet(f"{run}/in")
+    q = write_console(stream, checkpoint=f"{run}/ckpt")
+    q.processAllAvailable()
+    q.stop()
+    assert q.exception() is None
