@@ -112,3 +112,18 @@ def test_copies_in_a_later_batch_count_once(spark, sf001):
     assert {(r.seq, r.pos): (r.name, r.line_total, r.label, r.total) for r in rev_rows} == brute.running_revenue(recs)
     buy = {r.seq: (r.sex, r.n) for r in spark.read.parquet(f"{run}/buy").collect()}
     assert buy == brute.running_buyers(recs)
+
+
+def test_generated_stream_emits_each_seq_once(spark, sf001):
+    from tillflow.streaming.jobs import generated_stream
+
+    run = tempfile.mkdtemp(prefix="tillflow-gen-")
+    feed = spark.read.parquet(f"{sf001}/feed_events.parquet")
+    stream_dir = f"{run}/stream"
+    publish_ranges(spark, stage_ranges(feed, run, 3), stream_dir, 1)
+    # Made-up late copies of early rows, landed again after everything else.
+    feed.orderBy("seq").limit(200).coalesce(1).write.mode("append").parquet(stream_dir)
+    src = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(stream_dir)
+    generated_stream(src, 7, f"{run}/out", f"{run}/ckpt")
+    rows = spark.read.parquet(f"{run}/out").collect()
+    assert len(rows) == len({r.seq for r in rows}) == feed.select("seq").distinct().count()

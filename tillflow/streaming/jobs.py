@@ -9,6 +9,7 @@ writes idempotent.  Jobs return the streaming query's output location.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,12 +154,25 @@ def price_index_stream(stream: DataFrame, checkpoint: str, index_options: dict)
 def generated_stream(stream: DataFrame, seed: int, out: str, checkpoint: str) -> None:
     """One generated demo transaction per seq seen for the first time.
 
-    The replayed feed delivers copies of a row in the same micro-batch and
-    seqs in increasing order, so removing copies inside each micro-batch
-    emits each seq once; the checkpoint keeps a restart from repeating one."""
+    The stream follows seq, so a seq at or below the highest seq of an
+    earlier micro-batch was seen before (a copy landed again).  Each batch
+    records its highest seq in ``out/_marks`` (a hidden folder, one row per
+    batch, replaced when the batch is run again), removes copies inside
+    itself, and skips seqs at or below the earlier batches' marks; the
+    checkpoint keeps a restart from repeating a batch."""
+    marks = f"{out}/_marks"
+
     def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         seqs = batch.select("seq").distinct()
+        try:
+            seen = spark.read.parquet(marks).where(F.col("batch") < batch_id).agg(F.max("hi")).first()[0]
+        except AnalysisException:
+            seen = None  # no earlier batch has written a mark yet
+        if seen is not None:
+            seqs = seqs.where(F.col("seq") > F.lit(seen))
         _write_batch(generate_transactions(seqs, seed), out, batch_id)
+        batch.agg(F.max("seq").alias("hi")).write.mode("overwrite").parquet(batch_folder(marks, batch_id))
 
     run_to_end(stream.writeStream.foreachBatch(sink), checkpoint)
 
