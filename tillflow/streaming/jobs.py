@@ -31,6 +31,22 @@ def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(out, batch_id))
 
 
+def new_seqs(batch: DataFrame, marks: str, batch_id: int) -> DataFrame:
+    """Rows of a micro-batch whose seq no earlier micro-batch had.
+
+    The stream follows seq, so a seq at or below the highest seq of an
+    earlier micro-batch is a copy landed again.  Each batch records its
+    highest seq in ``marks`` (a hidden folder, one row per batch, replaced
+    when the batch is run again)."""
+    spark = batch.sparkSession
+    try:
+        seen = spark.read.parquet(marks).where(F.col("batch") < batch_id).agg(F.max("hi")).first()[0]
+    except AnalysisException:
+        seen = None  # no earlier batch has written a mark yet
+    batch.agg(F.max("seq").alias("hi")).write.mode("overwrite").parquet(batch_folder(marks, batch_id))
+    return batch if seen is None else batch.where(F.col("seq") > F.lit(seen))
+
+
 def replayed_batches(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Record every delivered row with the number of its micro-batch."""
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -76,10 +92,14 @@ def quarantine_stream(stream: DataFrame, out: str, checkpoint: str) -> None:
     flagged = branch_flags(stream.select(*FEED))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        one = batch.dropDuplicates(["seq"]).withColumn(
-            "route", F.when(F.col("price_ok") & F.col("buyers_ok"), "clean").otherwise("quarantine")
-        )
-        one.write.mode("overwrite").partitionBy("route").parquet(batch_folder(out, batch_id))
+        batch.persist()
+        try:
+            one = new_seqs(batch, f"{out}/_marks", batch_id).dropDuplicates(["seq"]).withColumn(
+                "route", F.when(F.col("price_ok") & F.col("buyers_ok"), "clean").otherwise("quarantine")
+            )
+            one.write.mode("overwrite").partitionBy("route").parquet(batch_folder(out, batch_id))
+        finally:
+            batch.unpersist()
 
     run_to_end(flagged.writeStream.foreachBatch(sink), checkpoint)
 
@@ -152,27 +172,13 @@ def price_index_stream(stream: DataFrame, checkpoint: str, index_options: dict)
 
 
 def generated_stream(stream: DataFrame, seed: int, out: str, checkpoint: str) -> None:
-    """One generated demo transaction per seq seen for the first time.
-
-    The stream follows seq, so a seq at or below the highest seq of an
-    earlier micro-batch was seen before (a copy landed again).  Each batch
-    records its highest seq in ``out/_marks`` (a hidden folder, one row per
-    batch, replaced when the batch is run again), removes copies inside
-    itself, and skips seqs at or below the earlier batches' marks; the
-    checkpoint keeps a restart from repeating a batch."""
-    marks = f"{out}/_marks"
-
+    """One generated demo transaction per seq seen for the first time
+    (copies inside a micro-batch and copies of earlier batches are skipped,
+    see :func:`new_seqs`); the checkpoint keeps a restart from repeating a
+    batch."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seqs = batch.select("seq").distinct()
-        try:
-            seen = spark.read.parquet(marks).where(F.col("batch") < batch_id).agg(F.max("hi")).first()[0]
-        except AnalysisException:
-            seen = None  # no earlier batch has written a mark yet
-        if seen is not None:
-            seqs = seqs.where(F.col("seq") > F.lit(seen))
+        seqs = new_seqs(batch.select("seq"), f"{out}/_marks", batch_id).distinct()
         _write_batch(generate_transactions(seqs, seed), out, batch_id)
-        batch.agg(F.max("seq").alias("hi")).write.mode("overwrite").parquet(batch_folder(marks, batch_id))
 
     run_to_end(stream.writeStream.foreachBatch(sink), checkpoint)
 
