@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,13 +92,14 @@ def _term_counts(sample: DataFrame) -> DataFrame:
     def run(batches):
         counts = Counter(), Counter()
         for batch in batches:
-            for text, label in zip(batch["text"], batch["label"]):
+            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
                 words = set(_WORD.findall(fold(text)))
-                counts[int(label)].update({w[:k] for w in words for k in range(4, min(len(w), 12) + 1)})
+                counts[label].update({w[:k] for w in words for k in range(4, min(len(w), 12) + 1)})
         terms = list(counts[0].keys() | counts[1].keys())
-        yield pd.DataFrame({"term": terms, "clean": [counts[0][t] for t in terms], "toxic": [counts[1][t] for t in terms]}, columns=["term", "clean", "toxic"])
+        both = [pa.array([c[t] for t in terms], pa.int64()) for c in counts]
+        yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *both], ["term", "clean", "toxic"])
 
-    return sample.mapInPandas(run, "term string, clean bigint, toxic bigint").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    return sample.mapInArrow(run, "term string, clean bigint, toxic bigint").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
 def candidate_terms(rows: list[tuple[str, int, int]], clean: int, toxic: int, candidates: int) -> dict[str, float]:
