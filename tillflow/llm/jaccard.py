@@ -8,7 +8,7 @@ is cut into groups so small in number that one group differs in at most
 subset of ``parts - SPARE`` of them gives one signature.  Similar sets
 therefore always share a signature: no pair is missed.
 
-Equal sets are folded into one first.  Sets that share signatures form
+Equal sets count as one.  Sets that share signatures form
 clusters; each cluster is then compared exactly, in blocks of bounded size,
 with a lower bound on the difference that spares most comparisons.  Only
 edges that join two parts of a component leave a task, never all pairs.
@@ -55,18 +55,24 @@ def signatures(elements: np.ndarray, percent: int, parts: int) -> np.ndarray:
         k = (100 - percent) * 2 * top // (100 + percent)
         if k == 0:
             continue  # only equal sets are similar, and those are folded
-        groups = -(-(k + 1) // (SPARE + 1))
+        # Spare groups: while no more groups than these have an empty subset,
+        # similar sets also share a signature of elements, and the signatures
+        # of nothing, which would join unlike sets, can be left out.
+        extra = (k + 1) // 12 + 1
+        groups = -(-(k + 1) // (SPARE + 1)) + extra
         cells = groups * parts
         cell = ((elements >> np.uint64(32)) * np.uint64(cells)) >> np.uint64(32)
         sums = np.zeros(cells, dtype=np.uint64)
         np.add.at(sums, cell.astype(np.int64), elements)
         sums = sums.reshape(groups, parts)
+        empty = [(sums[:, subset] == 0).all(axis=1) for subset in subsets]
+        shown = [~e if np.any(empty, axis=0).sum() <= extra else np.ones(groups, dtype=bool) for e in empty]
         for s, subset in enumerate(subsets):
             tag = np.arange(groups, dtype=np.uint64) + np.uint64((band * len(subsets) + s) << 32)
             code = mix(tag)
             for p in subset:
                 code = mix(code + sums[:, p])
-            out.append(code)
+            out.append(code[shown[s]])
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -79,29 +85,36 @@ def _document_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.n
             yield first + i, np.unique(shingles(words[cut[i] : cut[i + 1]], size))
 
 
-def shingle_sets(docs: DataFrame, size: int, percent: int, parts: int) -> DataFrame:
-    """Per document: set size, a 128-bit fingerprint of the set, signatures."""
+def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
+    """Per document: the size and a 128-bit fingerprint of its shingle set."""
 
     def run(batches):
         for batch in batches:
-            n = np.zeros(batch.num_rows, np.int64)
-            a, b = np.zeros(batch.num_rows, np.uint64), np.zeros(batch.num_rows, np.uint64)
-            codes = []
-            for row, elements in _document_sets(batch, size):
-                n[row] = len(elements)
-                a[row], b[row] = elements.sum(), mix(elements).sum()
-                codes.append(signatures(elements, percent, parts))
-            ends = np.cumsum([0, *map(len, codes)]).astype(np.int32)
-            flat = np.concatenate(codes) if codes else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n), pa.array(a.view(np.int64)), pa.array(b.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "codes"],
-            )
+            found = [(len(e), e.sum(dtype=np.uint64), mix(e).sum(dtype=np.uint64)) for _, e in _document_sets(batch, size)]
+            n, a, b = (np.array([f[k] for f in found], dtype=np.uint64).view(np.int64) for k in range(3))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(a), pa.array(b)], ["doc_id", "n_shingles", "set_a", "set_b"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, codes array<bigint>"
-    )
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint")
+
+
+def signature_rows(docs: DataFrame, size: int, percent: int, parts: int) -> DataFrame:
+    """(code, set_a): the signatures of all sets; equal sets of a batch count
+    once, so that a text with many copies has few rows."""
+
+    def run(batches):
+        for batch in batches:
+            seen, codes, names = set(), [], []
+            for _, elements in _document_sets(batch, size):
+                name = int(elements.sum(dtype=np.uint64))
+                if name not in seen:
+                    seen.add(name)
+                    codes.append(signatures(elements, percent, parts))
+                    names.append(name)
+            if codes:
+                names = np.repeat(np.array(names, dtype=np.uint64), [len(c) for c in codes])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(codes).view(np.int64)), pa.array(names.view(np.int64))], ["code", "set_a"])
+
+    return docs.select("text").mapInArrow(run, "code bigint, set_a bigint")
 
 
 def _sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -191,12 +204,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, parts: in
     out; a repeated doc_id gives one row for each of its rows.
     """
     docs = docs.where("doc_id IS NOT NULL")
-    sets = saved(shingle_sets(docs, size, percent, parts), "shingle-sets")
+    sets = checkpointed(shingle_sets(docs, size))
     key = ["n_shingles", "set_a", "set_b"]
     classes = checkpointed(sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id")))
-    firsts = sets.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    codes = firsts.select(F.explode("codes").alias("code"), "doc_id")
-    clusters = components(meeting_edges(codes))
+    met = components(meeting_edges(signature_rows(docs, size, percent, parts)))
+    clusters = classes.join(met, F.expr("set_a = node")).selectExpr("first_id AS node", "component")
     edges = checkpointed(similar_edges(docs, clusters, size, percent))
     linked = components(edges)
     named = classes.join(linked, F.col("first_id") == F.col("node"), "left").select(*key, F.coalesce("component", "first_id").alias("component_id"))
