@@ -26,7 +26,7 @@ BLOCK = 16
 # Slots of one period; more sources than this make it longer.
 PERIOD = 1_000
 # Rows of a source that one task ranks at once.
-RANKED_ROWS = 50_000
+RANKED_ROWS = 2_000
 # By default a source weighs as the power of its size: large ones less than
 # in proportion.
 FLATTEN = 0.7
