@@ -5,6 +5,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tillflow.sources.framing import split_text
 from tillflow.operators.running import running_sum
 
 rows = st.lists(
@@ -31,3 +32,24 @@ def test_bucketed_running_sum_equals_plain_fold(spark, data, width, with_copies)
         counts[key] = counts.get(key, 0) + 1
         exp[seq] = (totals[key], counts[key])
     assert got == exp
+
+
+def _framed(pieces: list[str]) -> list[tuple[str, bool]]:
+    """Frame pieces of one text as they come, as the incremental reader does."""
+    text, out = "", []
+    for i, piece in enumerate(pieces):
+        text += piece
+        spans, stop = split_text(text, 0, i == len(pieces) - 1)
+        out += [(text[a:b], complete) for a, b, complete in spans]
+        text = text[stop:]
+    return out
+
+
+def test_numbers_and_literals_survive_every_cut():
+    """Made-up bodies of top-level numbers, literals and text that is not JSON."""
+    for body in ('1.5 {"a":1}', "-2e10 true[]", "9" * 5000 + ' "x"', '{"a":1} NaN {"b":2}', '{"a":NaN}', "nullnull 1"):
+        whole = _framed([body])
+        for cut in range(1, min(len(body), 40)):
+            assert _framed([body[:cut], body[cut:]]) == whole
+    assert _framed(['{"a":NaN}']) == [('{"a":NaN}', False)]
+    assert _framed(["9" * 5000]) == [("9" * 5000, True)]
