@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.tables import checkpointed, components, meeting_edges, saved, sorted_groups
+from tillflow.llm.tables import checkpointed, components, meeting_edges, sorted_groups
 from tillflow.llm.words import mix, shingles, slices, text_bytes, word_hashes
 
 # Elements in which the best group of a similar pair may still differ.
@@ -156,29 +156,25 @@ def linking_edges(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, per
 
 
 def similar_edges(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
-    """Exact comparison inside the clusters (node, component)."""
-    members = docs.select("doc_id", "text").join(clusters, F.col("doc_id") == F.col("node"))
+    """Exact comparison inside the clusters (node, component, n), where n is
+    the size of the node's set."""
+    # The blocks are dealt before the sets are made, so that only one shuffle
+    # carries these.  A cluster of several blocks sends each block to every
+    # pair with another.
+    blocks = clusters.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
+    placed = clusters.join(blocks, "component").select("node", "component", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"), "blocks")
+    members = docs.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("node"))
 
     def sets(batches):
         for batch in batches:
-            found = [elements for _, elements in _document_sets(batch, size)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("component"), batch.column("doc_id"), pa.array([len(s) for s in found], pa.int64()),
-                 pa.array([s.tobytes() for s in found], pa.binary())],
-                ["component", "doc_id", "n", "elements"],
-            )
-
-    found = saved(members.mapInArrow(sets, "component bigint, doc_id bigint, n bigint, elements binary"), "cluster-sets")
-    # A cluster of several blocks sends each block to every pair with another.
-    blocks = found.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
-    dealt = (
-        found.join(blocks, "component")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-            (F.col("block") > F.col("other")).cast("int").alias("side"), "doc_id", "elements",
-        )
+            found = [elements.tobytes() for _, elements in _document_sets(batch, size)]
+            kept = ["component", "block", "blocks", "doc_id"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in kept), pa.array(found, pa.binary())], [*kept, "elements"])
+
+    found = members.mapInArrow(sets, "component bigint, block int, blocks int, doc_id bigint, elements binary")
+    dealt = found.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+        (F.col("block") > F.col("other")).cast("int").alias("side"), "doc_id", "elements",
     )
 
     def compare(batches):
@@ -208,7 +204,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, parts: in
     key = ["n_shingles", "set_a", "set_b"]
     classes = checkpointed(sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id")))
     met = components(meeting_edges(signature_rows(docs, size, percent, parts)))
-    clusters = classes.join(met, F.expr("set_a = node")).selectExpr("first_id AS node", "component")
+    clusters = classes.join(met, F.expr("set_a = node")).selectExpr("first_id AS node", "component", "n_shingles AS n")
     edges = checkpointed(similar_edges(docs, clusters, size, percent))
     linked = components(edges)
     named = classes.join(linked, F.col("first_id") == F.col("node"), "left").select(*key, F.coalesce("component", "first_id").alias("component_id"))
