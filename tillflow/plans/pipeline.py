@@ -47,12 +47,17 @@ def backfill(feed: DataFrame, folder: str, batches: int) -> tuple[str, int]:
     return landing, files
 
 
-def run_job(spark: SparkSession, landing: str, folder: str, files: int, *,
+def run_job(spark: SparkSession, landing: str, folder: str, files: int | None = None, *,
             index_options: dict | None = None) -> None:
-    """Run both branches over everything landed so far, ``files`` files per
-    micro-batch, continuing the state of earlier runs from
-    ``folder/checkpoint``."""
-    stream = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files).parquet(landing)
+    """Run both branches over everything landed so far, continuing the state
+    of earlier runs from ``folder/checkpoint``.
+
+    The state follows seq across micro-batches.  A backfill is published in
+    seq order, ``files`` files per range, so it can be read range by range.
+    The files of a live round overlap in seq; without ``files``, all that has
+    landed since the last run is one micro-batch, which keeps rounds whole."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    stream = (reader if files is None else reader.option("maxFilesPerTrigger", files)).parquet(landing)
     whole_job_stream(stream, f"{folder}/out", f"{folder}/checkpoint", index_options=index_options,
                      print_to_console=False)
 
@@ -65,7 +70,7 @@ def backfill_then_live(feed: DataFrame, endpoints: list[dict], folder: str, *, b
     landing, files = backfill(feed.select("seq", "ts", "endpoint_id", "value"), folder, batches)
     run_job(spark, landing, folder, files)
     land_live(spark, endpoints, landing, f"{folder}/live_checkpoint", **live_options)
-    run_job(spark, landing, folder, files)
+    run_job(spark, landing, folder)
     return spark.read.parquet(f"{folder}/out/updates")
 
 

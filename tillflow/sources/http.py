@@ -4,23 +4,24 @@ Each micro-batch is one *round*: every valid endpoint is read by one task on
 an executor.  The task sends a GET with ``Accept: application/json``, reads
 the body piece by piece, cuts it into JSON documents on value boundaries
 (whatever the piece sizes, see :mod:`tillflow.sources.framing`), and ends
-the read at a document boundary after ``max_records`` documents or
-``max_duration_ms``, closing the connection.  A body that ends is read
-again from the start on the next round (the feed reconnects at end of body);
-a trailing text that is not a complete document is passed on as one record,
-so validation sees it.
-
-Failures to connect, timeouts, HTTP 429 and 5xx are retried up to
-``max_retries`` times in a row (-1: without limit), ``retry_delay_ms``
+the read at a document boundary after ``max_duration_ms`` (0: at the end of
+the body only) or ``max_records`` documents, closing the connection.  An
+endless feed thus lands round by round; for bodies that end, but take long,
+set ``max_duration_ms`` to 0.  A body that ends is read again from the start on
+the next round (the feed reconnects at end of body); a trailing text that is
+not a complete document is passed on as one record, so validation sees it.
+
+Failures to connect, broken connections, timeouts, HTTP 429 and 5xx are
+retried up to ``max_retries`` times (-1: without limit), ``retry_delay_ms``
 apart; other HTTP errors fail the task at once.  Options are checked before
 any reader starts.
 
 Offsets are round numbers taken from the clock (milliseconds since
 2020-01-01 UTC, strictly increasing within a reader), so a restarted query
-continues with later rounds without any side file.  ``seq = (round *
-endpoints + endpoint_index) * max_records + i`` is then unique and grows with
-arrival, as long as the endpoint list and ``max_records`` are fixed for the
-life of a checkpoint.  A retried task reads new data from a live feed, so there
+continues with later rounds without any side file.  Every round has
+``ROUND_SEQS`` seqs of its own, of which each endpoint has an equal share, so
+seqs are unique and grow from round to round even when endpoints come or go
+between runs.  A retried task reads new data from a live feed, so there
 is no delivery guarantee before the landing table; land the feed first and
 run the stateful jobs on the landed table.
 
@@ -33,8 +34,11 @@ from __future__ import annotations
 
 import codecs
 import datetime as dt
+import http.client
 import importlib
+import itertools
 import json
+import math
 import time
 import urllib.error
 import urllib.request
@@ -65,7 +69,10 @@ def urllib_transport(url: str, timeout_s: float):
         raise ConnectionError(str(e.reason)) from e
     with resp:
         while True:
-            piece = resp.read1(PIECE_BYTES)
+            try:
+                piece = resp.read1(PIECE_BYTES)
+            except http.client.HTTPException as e:  # the body ended too early
+                raise ConnectionError(str(e)) from e
             if not piece:
                 return
             yield piece
@@ -112,7 +119,7 @@ def with_retries(open_body, endpoint: dict, sleep=time.sleep):
         sleep(endpoint["retry_delay_ms"] / 1000.0)
 
 
-def read_documents(pieces, max_records: int, max_duration_ms: int):
+def read_documents(pieces, max_records: int, max_duration_ms: float):
     """Frame documents from an iterator of byte pieces: yields document texts,
     ending after ``max_records`` documents or ``max_duration_ms`` at a
     document boundary, or at the end of the body (then any incomplete tail
@@ -137,6 +144,36 @@ def read_documents(pieces, max_records: int, max_duration_ms: int):
         count += 1
 
 
+def read_endpoint(endpoint: dict, send, max_records: int, max_duration_ms: int, sleep=time.sleep):
+    """The documents of one round of an endpoint.
+
+    When the connection breaks or times out inside the body, the document it
+    cut is left out, and reading goes on over a new connection with whatever
+    the feed sends then.  Breaks count against ``max_retries`` too."""
+    deadline = time.monotonic() + (max_duration_ms or math.inf) / 1000.0
+    timeout_s = endpoint["read_timeout_ms"] / 1000.0
+
+    def open_body():
+        pieces = iter(send(endpoint["url"], timeout_s))
+        return itertools.chain([next(pieces, b"")], pieces)
+
+    count = breaks = 0
+    while True:
+        pieces = with_retries(open_body, endpoint, sleep)
+        try:
+            for doc in read_documents(pieces, max_records - count, (deadline - time.monotonic()) * 1000.0):
+                count += 1
+                yield doc
+            return
+        except OSError as e:
+            breaks += 1
+            if time.monotonic() >= deadline:
+                return
+            if endpoint["max_retries"] != -1 and breaks > endpoint["max_retries"]:
+                raise RuntimeError(f"endpoint {endpoint['endpoint_id']}: giving up after {breaks} breaks") from e
+        sleep(endpoint["retry_delay_ms"] / 1000.0)
+
+
 class _Round(InputPartition):
     def __init__(self, endpoint: dict, index: int, round_no: int):
         self.endpoint, self.index, self.round_no = endpoint, index, round_no
@@ -144,9 +181,10 @@ class _Round(InputPartition):
 
 # Rounds count milliseconds from here.
 ROUND_EPOCH = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
-# Seqs must stay below 2^63 for rounds up to this many milliseconds (about
-# a hundred years after the epoch).
-ROUND_SPAN_MS = 100 * 366 * 24 * 3600 * 1000
+# Seqs of one round, shared out among the endpoints.  Fixed, so that seqs grow
+# from round to round whatever the endpoints and limits; they stay below 2^63
+# for 2^42 milliseconds (139 years) after the epoch.
+ROUND_SEQS = 1 << 21
 
 
 def clock_round() -> int:
@@ -156,11 +194,12 @@ def clock_round() -> int:
 class HttpFeedReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.endpoints = [check_endpoint(e) for e in json.loads(options["endpoints"])]
-        self.max_records = int(options.get("max_records", 1000))
+        self.share = ROUND_SEQS // max(1, len(self.endpoints))
+        self.max_records = int(options.get("max_records", self.share))
         self.max_duration_ms = int(options.get("max_duration_ms", 10000))
         self.transport = options.get("transport")
-        if ROUND_SPAN_MS * max(1, len(self.endpoints)) * self.max_records >= 2**63:
-            raise ValueError("too many endpoints times max_records for unique seq values")
+        if not 0 < self.max_records <= self.share:
+            raise ValueError(f"max_records must be from 1 to {self.share} with {len(self.endpoints)} endpoints")
         self.round = 0
 
     def initialOffset(self):
@@ -176,23 +215,9 @@ class HttpFeedReader(DataSourceStreamReader):
 
     def read(self, partition: _Round):
         e = partition.endpoint
-        send = load_transport(self.transport)
-        timeout_s = e["read_timeout_ms"] / 1000.0
-
-        def open_body():
-            pieces = send(e["url"], timeout_s)
-            first = next(pieces, None)
-            return first, pieces
-
-        first, pieces = with_retries(open_body, e)
-
-        def all_pieces():
-            if first is not None:
-                yield first
-            yield from pieces
-
-        base = (partition.round_no * len(self.endpoints) + partition.index) * self.max_records
-        for i, doc in enumerate(read_documents(all_pieces(), self.max_records, self.max_duration_ms)):
+        base = partition.round_no * ROUND_SEQS + partition.index * self.share
+        docs = read_endpoint(e, load_transport(self.transport), self.max_records, self.max_duration_ms)
+        for i, doc in enumerate(docs):
             yield (base + i, dt.datetime.now(dt.timezone.utc), e["endpoint_id"], doc)
 
 
