@@ -8,10 +8,13 @@ is cut into groups so small in number that one group differs in at most
 subset of ``parts - SPARE`` of them gives one signature.  Similar sets
 therefore always share a signature: no pair is missed.
 
-Equal sets count as one.  Sets that share signatures form
-clusters; each cluster is then compared exactly, in blocks of bounded size,
-with a lower bound on the difference that spares most comparisons.  Only
-edges that join two parts of a component leave a task, never all pairs.
+Equal sets count as one.  Every signature carries a small sketch of its set.
+Sets that share a signature are joined only where the sketches allow that they
+are similar, so documents with no more than a passage in common stay apart.
+The joined sets form clusters; each cluster is then compared exactly, in blocks
+of bounded size, with a lower bound on the difference that spares most
+comparisons.  Only edges that join two parts of a component leave a task,
+never all pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.tables import checkpointed, components, meeting_edges, sorted_groups
+from tillflow.llm.tables import checkpointed, components, sorted_groups
 from tillflow.llm.words import mix, shingles, slices, text_bytes, word_hashes
 
 # Elements in which the best group of a similar pair may still differ.
@@ -33,6 +36,16 @@ SPARE = 1
 BLOCK_ELEMENTS = 2_000_000
 # Bits of the parity sketch; each differing element flips one bit.
 SKETCH_BITS = 2048
+# The sketch beside a signature has 64 bits for each of these words.  It covers
+# a share of the element domain in which similar sets differ in HINT_MEAN
+# elements at most, on average.  They differ in more than HINT_MOST there with
+# a chance below 1e-10.
+HINT_WORDS = 4
+HINT_MEAN = 12
+HINT_MOST = 40
+# Sets of one signature that are told apart by their sketches; when more share
+# it, all of them are joined and left to the exact comparison.
+CROWD = 20_000
 
 
 def size_bands(percent: int, largest: int) -> np.ndarray:
@@ -44,12 +57,23 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
     return np.array(lows, dtype=np.int64)
 
 
-def signatures(elements: np.ndarray, percent: int, parts: int) -> np.ndarray:
-    """PartEnum signatures of one set of 64-bit elements."""
+def _hint(elements: np.ndarray, k: int) -> np.ndarray:
+    """Parity sketch of the share of the domain that suits a difference ``k``."""
+    spread = elements * np.uint64(0xD6E8FEB86659FD93)
+    if k > HINT_MEAN:
+        spread = spread[spread < np.uint64((HINT_MEAN << 64) // k)]
+    cell = (mix(spread) >> np.uint64(32)) % np.uint64(64 * HINT_WORDS)
+    odd = np.bincount(cell.astype(np.int64), minlength=64 * HINT_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def signatures(elements: np.ndarray, percent: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """PartEnum signatures of one set of 64-bit elements, and the sketch that
+    goes with each."""
     lows = size_bands(percent, len(elements))
     own = int(np.searchsorted(lows, len(elements), side="right")) - 1
     subsets = list(combinations(range(parts), parts - SPARE))
-    out = []
+    out, hints = [], []
     for band in (own, own + 1):
         top = int(100 * lows[band] // percent)
         k = (100 - percent) * 2 * top // (100 + percent)
@@ -73,7 +97,10 @@ def signatures(elements: np.ndarray, percent: int, parts: int) -> np.ndarray:
             for p in subset:
                 code = mix(code + sums[:, p])
             out.append(code[shown[s]])
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        hints.append(np.tile(_hint(elements, k), (sum(len(c) for c in out) - sum(len(h) for h in hints), 1)))
+    if not out:
+        return np.zeros(0, np.uint64), np.zeros((0, HINT_WORDS), np.int64)
+    return np.concatenate(out), np.concatenate(hints)
 
 
 def _document_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -98,23 +125,99 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def signature_rows(docs: DataFrame, size: int, percent: int, parts: int) -> DataFrame:
-    """(code, set_a): the signatures of all sets; equal sets of a batch count
-    once, so that a text with many copies has few rows."""
+    """(code, set_a, hint0...): the signatures of all sets with their sketches;
+    equal sets of a batch count once, so that a text with many copies has few
+    rows."""
+    columns = ["code", "set_a", *(f"hint{i}" for i in range(HINT_WORDS))]
 
     def run(batches):
         for batch in batches:
-            seen, codes, names = set(), [], []
+            seen, codes, hints, names = set(), [], [], []
             for _, elements in _document_sets(batch, size):
                 name = int(elements.sum(dtype=np.uint64))
                 if name not in seen:
                     seen.add(name)
-                    codes.append(signatures(elements, percent, parts))
+                    code, hint = signatures(elements, percent, parts)
+                    codes.append(code)
+                    hints.append(hint)
                     names.append(name)
             if codes:
                 names = np.repeat(np.array(names, dtype=np.uint64), [len(c) for c in codes])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(codes).view(np.int64)), pa.array(names.view(np.int64))], ["code", "set_a"])
+                values = [np.concatenate(codes).view(np.int64), names.view(np.int64), *np.concatenate(hints).T]
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], columns)
+
+    return docs.select("text").mapInArrow(run, ", ".join(f"{c} bigint" for c in columns))
+
+
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sketches allow that their sets are similar."""
+    return np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64) <= HINT_MOST
+
+
+def _linked_by_hints(items: np.ndarray, hints: np.ndarray) -> list[np.ndarray]:
+    """Edges that join all items of one signature whose sketches are alike,
+    directly or through others."""
+    edges, left = [], np.arange(len(items))
+    while len(left) > 1:
+        front, left = left[:1], left[1:]
+        while len(front) and len(left):
+            width = max(1, 1_000_000 // len(left))
+            now, front = front[:width], front[width:]
+            near = _alike(hints[now][:, None], hints[left])
+            met = near.any(axis=0)
+            edges.append(np.stack([items[left[met]], items[now[near.argmax(axis=0)[met]]]]))
+            front, left = np.concatenate([front, left[met]]), left[~met]
+    return edges
+
 
-    return docs.select("text").mapInArrow(run, "code bigint, set_a bigint")
+def likely_edges(rows: np.ndarray) -> np.ndarray:
+    """Edges (2, n) between the sets of whole signatures, where ``rows`` are
+    sorted (code, set, sketch) rows."""
+    if not len(rows):
+        return np.zeros((2, 0), np.int64)
+    begins = np.concatenate([[True], rows[1:, 0] != rows[:-1, 0]])
+    at = np.flatnonzero(begins)
+    run = np.cumsum(begins) - 1
+    first = rows[at[run]]
+    alike = _alike(rows[:, 2:], first[:, 2:])
+    mixed = np.unique(run[~alike])
+    plain = alike & ~begins & ~np.isin(run, mixed)
+    edges = [np.stack([rows[plain, 1], first[plain, 1]])]
+    ends = np.append(at[1:], len(rows))
+    for i in mixed:
+        own = rows[at[i] : ends[i]]
+        edges += _linked_by_hints(own[:, 1], own[:, 2:])
+    return np.concatenate(edges, axis=1)
+
+
+def candidate_edges(signed: DataFrame) -> DataFrame:
+    """Edges (a, b) that put all similar sets of ``signature_rows`` into one
+    component."""
+
+    def run(batches):
+        held, crowd = np.zeros((0, 2 + HINT_WORDS), np.int64), None
+        for batch in batches:
+            rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns], axis=1)])
+            edges = []
+            if crowd is not None and len(rows):
+                inside = rows[:, 0] == crowd[0]
+                edges.append(np.stack([rows[inside, 1], np.full(inside.sum(), crowd[1])]))
+                rows = rows[~inside]
+            if len(rows):
+                rows = rows[np.concatenate([[True], (rows[1:, :2] != rows[:-1, :2]).any(axis=1)])]
+                last = np.searchsorted(rows[:, 0], rows[-1, 0])
+                edges.append(likely_edges(rows[:last]))
+                rows = rows[last:]
+            if len(rows) > CROWD:
+                crowd = rows[0]
+                edges.append(np.stack([rows[:, 1], np.full(len(rows), crowd[1])]))
+                rows = rows[:0]
+            held = rows
+            if edges:
+                yield pa.RecordBatch.from_arrays([pa.array(e) for e in np.concatenate(edges, axis=1)], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(e) for e in likely_edges(held)], ["a", "b"])
+
+    return signed.repartition("code").sortWithinPartitions("code", "set_a").mapInArrow(run, "a bigint, b bigint")
 
 
 def _sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -203,7 +306,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, parts: in
     sets = checkpointed(shingle_sets(docs, size))
     key = ["n_shingles", "set_a", "set_b"]
     classes = checkpointed(sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id")))
-    met = components(meeting_edges(signature_rows(docs, size, percent, parts)))
+    met = components(candidate_edges(signature_rows(docs, size, percent, parts)))
     clusters = classes.join(met, F.expr("set_a = node")).selectExpr("first_id AS node", "component", "n_shingles AS n")
     edges = checkpointed(similar_edges(docs, clusters, size, percent))
     linked = components(edges)
