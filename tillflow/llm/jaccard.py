@@ -39,7 +39,7 @@ SKETCH_BITS = 2048
 # The sketch beside a signature has 64 bits for each of these words.  It covers
 # a share of the element domain in which similar sets differ in HINT_MEAN
 # elements at most, on average.  They differ in more than HINT_MOST there with
-# a chance below 1e-10.
+# a chance below 1e-9.  The lowest bit marks signatures of a set's own size band.
 HINT_WORDS = 4
 HINT_MEAN = 12
 HINT_MOST = 40
@@ -97,7 +97,9 @@ def signatures(elements: np.ndarray, percent: int, parts: int) -> tuple[np.ndarr
             for p in subset:
                 code = mix(code + sums[:, p])
             out.append(code[shown[s]])
-        hints.append(np.tile(_hint(elements, k), (sum(len(c) for c in out) - sum(len(h) for h in hints), 1)))
+        hint = _hint(elements, k)
+        hint[0] = hint[0] & ~1 | (band == own)
+        hints.append(np.tile(hint, (sum(len(c) for c in out) - sum(len(h) for h in hints), 1)))
     if not out:
         return np.zeros(0, np.uint64), np.zeros((0, HINT_WORDS), np.int64)
     return np.concatenate(out), np.concatenate(hints)
@@ -151,7 +153,8 @@ def signature_rows(docs: DataFrame, size: int, percent: int, parts: int) -> Data
 
 def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether sketches allow that their sets are similar."""
-    return np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64) <= HINT_MOST
+    # The bits of a negative number would be counted in its absolute value.
+    return np.bitwise_count((a ^ b).view(np.uint64)).sum(axis=-1, dtype=np.int64) <= HINT_MOST
 
 
 def _linked_by_hints(items: np.ndarray, hints: np.ndarray) -> list[np.ndarray]:
@@ -176,6 +179,12 @@ def likely_edges(rows: np.ndarray) -> np.ndarray:
     if not len(rows):
         return np.zeros((2, 0), np.int64)
     begins = np.concatenate([[True], rows[1:, 0] != rows[:-1, 0]])
+    # Sets that are all smaller than the band meet in their own band as well.
+    useful = np.logical_or.reduceat((rows[:, 2] & 1).astype(bool), np.flatnonzero(begins))
+    kept = useful[np.cumsum(begins) - 1]
+    rows, begins = rows[kept], begins[kept]
+    if not len(rows):
+        return np.zeros((2, 0), np.int64)
     at = np.flatnonzero(begins)
     run = np.cumsum(begins) - 1
     first = rows[at[run]]

@@ -37,6 +37,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished steps deleted.
+
+    Spark deletes them once its driver has collected the plans they belong to,
+    which an idle driver may not do for half an hour.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The runs of rows with equal ``keys`` in batches sorted by them.
 
@@ -95,6 +104,7 @@ def components(edges: DataFrame) -> DataFrame:
     grows and a logarithmic number of steps suffices.
     """
     edges = checkpointed(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    free_shuffles(edges.sparkSession)
     state = None
     while True:
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
@@ -113,5 +123,6 @@ def components(edges: DataFrame) -> DataFrame:
         if now == state:
             break
         state = now
+    free_shuffles(edges.sparkSession)
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.toDF("node", "component").union(roots.select("node", F.col("node").alias("component")))
