@@ -38,11 +38,11 @@ BLOCK_ELEMENTS = 2_000_000
 SKETCH_BITS = 2048
 # The sketch beside a signature has 64 bits for each of these words.  It covers
 # a share of the element domain in which similar sets differ in HINT_MEAN
-# elements at most, on average.  They differ in more than HINT_MOST there with
-# a chance below 1e-9.  The lowest bit marks signatures of a set's own size band.
+# elements at most, on average.  Their sketches differ in more than HINT_MOST
+# bits with a chance below 1e-9.  The lowest bit marks signatures of a set's own size band.
 HINT_WORDS = 4
-HINT_MEAN = 12
-HINT_MOST = 40
+HINT_MEAN = 40
+HINT_MOST = 74
 # Sets of one signature that are told apart by their sketches; when more share
 # it, all of them are joined and left to the exact comparison.
 CROWD = 20_000
