@@ -6,6 +6,11 @@ the neighbours of a vector are compared with one another, as a neighbour's
 neighbour is likely a neighbour.  Rounds go on until an audit against brute
 force finds the wanted share of the true links.
 
+Lists of neighbours only steer the search.  Whatever is compared also gives
+links that join all it can join, so a vector whose list is full of copies still
+reaches other groups.  Later rounds compare a few members of every component as
+well: large groups then lie close to others and not only to themselves.
+
 Lists of bounded length are saturated where more vectors pass the threshold
 than fit.  They are enlarged to all members of the vector's component: these
 are compared in blocks of bounded size, which gives the exact number of links
@@ -14,6 +19,8 @@ without writing out pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +34,8 @@ NEIGHBOURS = 8
 RUN = 512
 # Random orders at the start, and one more in every later round.
 ORDERS = 3
+# Members of a component that stand for it in the later rounds.
+MEMBERS = 8
 # Vectors of the audit, and the share of their links that must be found.
 AUDITED = 256
 RECALL = 0.99
@@ -60,16 +69,35 @@ def unit_vectors(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _best(cosine: np.ndarray, ids: np.ndarray, keep: int) -> pa.RecordBatch:
-    """The ``keep`` nearest others of every vector."""
+def joining_links(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few of the links in a symmetric matrix, which join all that it joins."""
+    source = np.full(len(near), -1)
+    left = near.any(axis=1)
+    while left.any():
+        front = np.flatnonzero(left)[:1]
+        left[front] = False
+        while len(front):
+            reached = near[front] & left
+            new = np.flatnonzero(reached.any(axis=0))
+            source[new] = front[reached[:, new].argmax(axis=0)]
+            left[new] = False
+            front = new
+    ends = np.flatnonzero(source >= 0)
+    return source[ends], ends
+
+
+def _best(cosine: np.ndarray, ids: np.ndarray, keep: int, threshold: float) -> pa.RecordBatch:
+    """The ``keep`` nearest others of every vector, and the joining links."""
     np.fill_diagonal(cosine, -2)
     keep = min(keep, len(ids) - 1)
     near = np.argpartition(-cosine, keep - 1, axis=1)[:, :keep]
-    return _pairs(np.repeat(ids, keep), ids[near].ravel(), np.take_along_axis(cosine, near, 1).ravel())
+    i, j = joining_links(cosine >= threshold)
+    i, j = np.concatenate([np.repeat(np.arange(len(ids)), keep), i]), np.concatenate([near.ravel(), j])
+    return _pairs(ids[i], ids[j], cosine[i, j])
 
 
-def ordered_neighbours(vectors: DataFrame, seed: int) -> DataFrame:
-    """Nearest neighbours within runs of one random order."""
+def ordered_neighbours(vectors: DataFrame, seed: int, threshold: float) -> DataFrame:
+    """Nearest neighbours and joining links within runs of one random order."""
 
     def project(batches):
         for batch in batches:
@@ -88,10 +116,10 @@ def ordered_neighbours(vectors: DataFrame, seed: int) -> DataFrame:
             new = _matrix(batch.column("unit"))
             unit = new if unit is None or not len(unit) else np.concatenate([unit, new])
             while len(ids) >= 2 * RUN:
-                yield _best(unit[:RUN] @ unit[:RUN].T, ids[:RUN], NEIGHBOURS)
+                yield _best(unit[:RUN] @ unit[:RUN].T, ids[:RUN], NEIGHBOURS, threshold)
                 ids, unit = ids[RUN:], unit[RUN:]
         if len(ids) > 1:
-            yield _best(unit @ unit.T, ids, NEIGHBOURS)
+            yield _best(unit @ unit.T, ids, NEIGHBOURS, threshold)
 
     placed = vectors.mapInArrow(project, "place bigint, vec_id bigint, unit array<double>")
     shuffled = placed.withColumn("tie", F.xxhash64("vec_id", F.lit(seed)))
@@ -104,8 +132,9 @@ def _lists(pairs: DataFrame, keep: int) -> DataFrame:
     return ranked.withColumn("rank", F.expr("row_number() OVER (PARTITION BY a ORDER BY cosine DESC, b)")).where(f"rank <= {keep}").drop("rank")
 
 
-def refined(vectors: DataFrame, graph: DataFrame) -> DataFrame:
-    """New pairs among the neighbours of each vector, on both sides."""
+def refined(vectors: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
+    """New pairs among the neighbours of each vector, on both sides, and the
+    links that join them."""
     both = _lists(graph.union(graph.select("b", "a", "cosine")), 2 * NEIGHBOURS)
     bars = graph.groupBy("a").agg(F.min("cosine").alias("bar"))
     met = vectors.join(bars, F.expr("vec_id = a")).select("vec_id", "unit", "bar").join(both.selectExpr("a AS centre", "b AS vec_id"), "vec_id")
@@ -115,12 +144,20 @@ def refined(vectors: DataFrame, graph: DataFrame) -> DataFrame:
             ids, unit = rows["vec_id"].to_numpy(), _matrix(rows["unit"])
             cosine = unit @ unit.T
             np.fill_diagonal(cosine, -2)
-            i, j = np.nonzero(cosine > rows["bar"].to_numpy()[:, None] + 1e-12)
+            closer, joining = np.nonzero(cosine > rows["bar"].to_numpy()[:, None] + 1e-12), joining_links(cosine >= threshold)
+            i, j = (np.concatenate(side) for side in zip(closer, joining))
             yield _pairs(ids[i], ids[j], cosine[i, j])
 
     return met.repartition("centre").sortWithinPartitions("centre").mapInArrow(compare, _PAIRS)
 
 
+def _sized(vectors: DataFrame, linked: DataFrame) -> DataFrame:
+    """(vec_id, unit, component, members) of all vectors."""
+    sizes = linked.groupBy("component").agg(F.count("*").alias("members"))
+    homes = vectors.join(linked, F.expr("vec_id = node"), "left").select("vec_id", "unit", F.coalesce("component", "vec_id").alias("component"))
+    return homes.join(sizes, "component", "left").select("vec_id", "unit", "component", F.coalesce("members", F.lit(1)).alias("members"))
+
+
 def _audit(vectors: DataFrame, linked: DataFrame, threshold: float) -> float:
     """Share of the true links of ``AUDITED`` vectors that lie within one
     component."""
@@ -177,16 +214,22 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> Dat
     vectors have no links.
     """
     vectors = checkpointed(unit_vectors(embeddings.where("vec_id IS NOT NULL")))
-    graph = None
+    graph = linked = None
     for round_ in range(MOST_ROUNDS):
-        found = [ordered_neighbours(vectors, 100 * round_ + k) for k in range(ORDERS if round_ == 0 else 1)]
-        for more in ([graph] if graph is not None else []) + found[1:]:
-            found[0] = found[0].union(more)
-        graph = checkpointed(_lists(found[0], NEIGHBOURS))
-        new = refined(vectors, graph)
-        links = new.where(f"cosine >= {threshold}").union(graph.where(f"cosine >= {threshold}"))
+        seeds = range(100 * round_, 100 * round_ + ORDERS)
+        if linked is None:
+            found = [ordered_neighbours(vectors, seed, threshold) for seed in seeds]
+        else:
+            # A few members of each component, others in every round.
+            drawn = F.rand(round_) * F.col("members") < MEMBERS
+            few = checkpointed(_sized(vectors, linked).where(drawn).select("vec_id", "unit"))
+            found = [ordered_neighbours(vectors, seeds[-1] + 1, threshold), *(ordered_neighbours(few, seed, threshold) for seed in seeds)]
+        found = checkpointed(reduce(DataFrame.union, found))
+        graph = checkpointed(_lists(found if graph is None else found.union(graph), NEIGHBOURS))
+        new = checkpointed(refined(vectors, graph, threshold))
+        links = found.union(new).where(f"cosine >= {threshold}").select("a", "b")
         graph = checkpointed(_lists(graph.union(new), NEIGHBOURS))
-        linked = components(links.select("a", "b"))
+        linked = components(links if linked is None else links.union(linked.select("node", "component")))
         if _audit(vectors, linked, threshold) >= RECALL:
             break
     counts = count_links(vectors, linked, threshold)
