@@ -37,7 +37,7 @@ ORDERS = 3
 # Members of a component that stand for it in the later rounds.
 MEMBERS = 8
 # Vectors of the audit, and the share of their links that must be found.
-AUDITED = 256
+AUDITED = 1_024
 RECALL = 0.99
 MOST_ROUNDS = 8
 # Vectors in a block of a component.
@@ -158,26 +158,39 @@ def _sized(vectors: DataFrame, linked: DataFrame) -> DataFrame:
     return homes.join(sizes, "component", "left").select("vec_id", "unit", "component", F.coalesce("members", F.lit(1)).alias("members"))
 
 
-def _audit(vectors: DataFrame, linked: DataFrame, threshold: float) -> float:
-    """Share of the true links of ``AUDITED`` vectors that lie within one
-    component."""
-    sample = vectors.join(linked, F.expr("vec_id = node"), "left").orderBy(F.xxhash64("vec_id", F.lit(5))).limit(AUDITED)
-    rows = sample.select("vec_id", "unit", F.coalesce("component", "vec_id").alias("component")).collect()
-    if not rows:
+def audited_recall(links: np.ndarray, found: np.ndarray) -> float:
+    """Lowest mean share of a vector's links that were found, over the kinds of
+    vectors with about as many links, so that large groups hide no small ones."""
+    some = links > 0
+    share, kind = found[some] / links[some], np.log2(links[some]).astype(int)
+    return min((float(share[kind == k].mean()) for k in np.unique(kind)), default=1.0)
+
+
+def _audit(vectors: DataFrame, linked: DataFrame, threshold: float, seed: int) -> float:
+    """Recall of the links of ``AUDITED`` vectors: a link is found when it lies
+    within one component.  Components of every size have a like share."""
+    sized = checkpointed(_sized(vectors, linked).withColumn("kind", F.floor(F.log2("members")).cast("int")))
+    kinds = {r["kind"]: r["count"] for r in sized.groupBy("kind").count().collect()}
+    if not kinds:
         return 1.0
+    among = F.create_map(*[F.lit(x) for kind in kinds.items() for x in kind])[F.col("kind")]
+    # The smallest of exponential times, each as fast as its kind is rare.
+    rows = sized.orderBy(-F.log((F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(1 << 40)) + 1) / float(1 << 40)) * among).limit(AUDITED).collect()
     ids, home = (np.array([r[k] for r in rows]) for k in ("vec_id", "component"))
     unit = np.array([r["unit"] for r in rows])
 
     def compare(batches):
+        links, found = np.zeros((2, len(ids)), np.int64)
         for batch in batches:
             near = _matrix(batch.column("unit")) @ unit.T >= threshold
             near &= batch.column("vec_id").to_numpy()[:, None] != ids
-            same = near & (batch.column("component").to_numpy()[:, None] == home)
-            yield pa.RecordBatch.from_arrays([pa.array([int(near.sum())]), pa.array([int(same.sum())])], ["links", "found"])
+            links += near.sum(axis=0)
+            found += (near & (batch.column("component").to_numpy()[:, None] == home)).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.arange(len(ids)), links, found)], ["audited", "links", "found"])
 
-    placed = vectors.join(linked, F.expr("vec_id = node"), "left").select("vec_id", "unit", F.coalesce("component", "vec_id").alias("component"))
-    links, found = placed.mapInArrow(compare, "links bigint, found bigint").agg(F.sum("links"), F.sum("found")).first()
-    return found / links if links else 1.0
+    counted = sized.select("vec_id", "unit", "component").mapInArrow(compare, "audited bigint, links bigint, found bigint")
+    sums = counted.groupBy("audited").agg(F.sum("links"), F.sum("found")).collect()
+    return audited_recall(np.array([r[1] for r in sums]), np.array([r[2] for r in sums]))
 
 
 def count_links(vectors: DataFrame, linked: DataFrame, threshold: float) -> DataFrame:
@@ -230,8 +243,11 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> Dat
         links = found.union(new).where(f"cosine >= {threshold}").select("a", "b")
         graph = checkpointed(_lists(graph.union(new), NEIGHBOURS))
         linked = components(links if linked is None else links.union(linked.select("node", "component")))
-        if _audit(vectors, linked, threshold) >= RECALL:
+        recall = _audit(vectors, linked, threshold, round_)
+        if recall >= RECALL:
             break
+    else:
+        raise RuntimeError(f"only {recall:.3f} of the links were found after {MOST_ROUNDS} rounds")
     counts = count_links(vectors, linked, threshold)
     named = linked.join(counts, F.expr("node = vec_id"), "left").select("node", "component", "n_links")
     return embeddings.select("vec_id").join(named, F.expr("vec_id = node"), "left").select(
