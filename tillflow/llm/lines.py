@@ -1,7 +1,10 @@
 """Lines that repeat across documents, up to a few edits.
 
-Segment-partition edit join: a line is cut into ``EDITS + 1`` segments.  Of two
-lines within ``EDITS`` edits, the shorter keeps one segment that the longer
+Equal lines of any length are one line; longer ones may also differ by an edit
+for every ``EDIT_BYTES`` bytes of the shorter line, up to ``EDITS``.
+
+Segment-partition edit join: a line is cut into one segment more than it may
+have edits.  Of two lines within these edits, the shorter keeps one segment that the longer
 contains, at a place that the difference in length bounds.  So each line is
 indexed by its own segments and probes with its substrings at those places,
 for each length an index line may have.  Lines that meet under a key form
@@ -23,10 +26,10 @@ from tillflow.llm.tables import checkpointed, components, meeting_edges, sorted_
 from tillflow.llm.words import byte_sums, mix, slices, text_bytes
 
 EDITS = 2
-# Shorter lines (in bytes) are left alone, and those below FUZZY_BYTES only
-# count as repeated when they are equal.
-LEAST_BYTES = 24
-FUZZY_BYTES = 48
+# Blank lines are left alone.
+LEAST_BYTES = 1
+# Bytes of a line for each edit.
+EDIT_BYTES = 24
 # Bytes that one block of a cluster holds on average.
 BLOCK_BYTES = 8_000_000
 
@@ -34,6 +37,11 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def edits_allowed(size: np.ndarray) -> np.ndarray:
+    """Edits that a line may have against one of ``size`` bytes or more."""
+    return np.minimum(size // EDIT_BYTES, EDITS)
+
+
 def probe_places(edits: int) -> list[tuple[int, int, int]]:
     """(length difference, segment, shift) of all substrings to probe."""
     out = []
@@ -74,18 +82,20 @@ def segment_codes(sums, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray
     """Keys under which lines meet: (row of the line, key)."""
     size = stop - start
     rows, keys = [], []
-    every = np.flatnonzero(size >= FUZZY_BYTES)
-    for less, i, shift in probe_places(EDITS):
-        length = size[every] - less
-        width = length // (EDITS + 1)
-        longer = length % (EDITS + 1)  # the last segments have one byte more
-        extra = np.maximum(0, i - (EDITS + 1 - longer))
-        here = start[every] + i * width + extra + shift
-        width = width + (i >= EDITS + 1 - longer)
-        ok = (here >= start[every]) & (here + width <= stop[every])
-        tag = mix((length[ok].astype(np.uint64) << np.uint64(8)) + np.uint64(i))
-        rows.append(every[ok])
-        keys.append(mix(sums(here[ok], here[ok] + width[ok]) + tag))
+    every = np.flatnonzero(size >= EDIT_BYTES)
+    for edits in range(1, EDITS + 1):
+        for less, i, shift in probe_places(edits):
+            some = every[edits_allowed(size[every] - less) == edits]
+            length = size[some] - less
+            width = length // (edits + 1)
+            longer = length % (edits + 1)  # the last segments have one byte more
+            extra = np.maximum(0, i - (edits + 1 - longer))
+            here = start[some] + i * width + extra + shift
+            width = width + (i >= edits + 1 - longer)
+            ok = (here >= start[some]) & (here + width <= stop[some])
+            tag = mix((length[ok].astype(np.uint64) << np.uint64(8)) + np.uint64(i))
+            rows.append(some[ok])
+            keys.append(mix(sums(here[ok], here[ok] + width[ok]) + tag))
     return np.concatenate(rows), np.concatenate(keys)
 
 
@@ -102,7 +112,7 @@ def _lines(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, number, line): lines long enough to be compared."""
+    """(doc_id, text_key, number, line): all lines that are not blank."""
 
     def run(batches):
         for batch in batches:
@@ -136,7 +146,7 @@ def _contents(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for _, _, start, stop, ids, _, data in _lines(batch):
                 ids, once = np.unique(ids, return_index=True)
-                long = stop[once] - start[once] >= FUZZY_BYTES
+                long = stop[once] - start[once] >= EDIT_BYTES
                 ids, once, data = ids[long], once[long], _LOWER[data]
                 content = [data[a:b].tobytes() for a, b in zip(start[once], stop[once])]
                 yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array(content, pa.binary())], ["line", "content"])
@@ -169,7 +179,7 @@ def within_edits(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
 
 
 def similar_lines(ids: np.ndarray, contents: list[bytes], side: np.ndarray) -> list[tuple[int, int]]:
-    """Edges between lines within ``EDITS`` edits that join all such lines.
+    """Edges between lines within the edits allowed that join all such lines.
 
     ``side`` is 0 or 1; with both present only pairs across are compared.
     Byte counts rule out most pairs first: an edit changes two of them.
@@ -178,14 +188,18 @@ def similar_lines(ids: np.ndarray, contents: list[bytes], side: np.ndarray) -> l
     counts = np.array([np.bincount(x & 63, minlength=64) for x in lines], dtype=np.int32)
     sizes, group = np.array(list(map(len, lines))), np.arange(len(ids))
     across = side.min() != side.max()
+
+    def allowed(i, j):
+        return edits_allowed(np.minimum(sizes[i], sizes[j]))
+
     edges = []
     for i in range(len(ids) - 1):
         at = np.arange(i + 1, len(ids))
-        at = at[(group[at] != group[i]) & (np.abs(sizes[at] - sizes[i]) <= EDITS) & ((side[at] != side[i]) | (not across))]
-        at = at[np.abs(counts[at] - counts[i]).sum(axis=1) <= 2 * EDITS]
+        at = at[(group[at] != group[i]) & (np.abs(sizes[at] - sizes[i]) <= allowed(at, i)) & ((side[at] != side[i]) | (not across))]
+        at = at[np.abs(counts[at] - counts[i]).sum(axis=1) <= 2 * allowed(at, i)]
         while len(at):
             j, at = at[0], at[1:]
-            if within_edits(lines[i], lines[j], EDITS):
+            if within_edits(lines[i], lines[j], int(allowed(i, j))):
                 edges.append((int(ids[i]), int(ids[j])))
                 group[group == group[j]] = group[i]
                 at = at[group[at] != group[i]]
@@ -216,7 +230,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Find the lines of each document that a document before it has too.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Lines
-    within ``EDITS`` edits, and all that such links join, are one line; it
+    within the edits allowed, and all that such links join, are one line; it
     stays in the document with the smallest doc_id, at its first place there.
     Returns (doc_id, text_key, n_lines, repeated): the hash of the text, the
     number of its lines, and the numbers from 0 of those to drop.  Null texts
