@@ -11,8 +11,11 @@ from hypothesis import strategies as st
 
 from tillflow.sources.framing import decode_pieces, split_text
 from tillflow.sources.http import (
+    ROUND_SEQS,
+    HttpFeedReader,
     HttpStatusError,
     check_endpoint,
+    numbered,
     read_documents,
     read_http_stream,
     with_retries,
@@ -107,3 +110,20 @@ def test_framing_is_the_same_for_any_cut(cuts):
     spans, _ = split_text(text)
     assert [text[b:e] for b, e, _ in spans] == [*DOCS, DOCS[0][:20]]
     assert list(read_documents(iter(pieces), max_records=100, max_duration_ms=60000)) == [*DOCS, DOCS[0][:20]]
+
+
+def test_long_bodies_are_read_whole_beside_many_others():
+    readers, times = ROUND_SEQS // 4, [0.0]
+    options = {"endpoints": json.dumps([{"endpoint_id": 1, "url": "http://a"}] * readers), "max_duration_ms": "0", "transport": "test_http_source:serve_long"}
+    reader = HttpFeedReader(options)
+    rows = list(reader.read(reader.partitions({"round": 0}, {"round": 7})[3]))
+    assert [r[3] for r in rows] == [f'{{"n":{k}}}' for k in range(50)]
+    assert [r[0] for r in rows] == [7 * ROUND_SEQS + k * readers + 3 for k in range(50)]
+    ends = []
+    for seq, _ in numbered(range(50), 3, readers, 7, clock=lambda: times[0], sleep=lambda s: times.append(times.pop() + s + 1e-9)):
+        ends.append(seq < (7 + max(1, times[0] * 1000)) * ROUND_SEQS)
+    assert all(ends)
+
+
+def serve_long(url, timeout_s):
+    return iter([b"".join(b'{"n":%d}' % k for k in range(50))])

@@ -18,12 +18,13 @@ any reader starts.
 
 Offsets are round numbers taken from the clock (milliseconds since
 2020-01-01 UTC, strictly increasing within a reader), so a restarted query
-continues with later rounds without any side file.  Every round has
-``ROUND_SEQS`` seqs of its own, of which each endpoint has an equal share, so
-seqs are unique and grow from round to round even when endpoints come or go
-between runs.  A retried task reads new data from a live feed, so there
-is no delivery guarantee before the landing table; land the feed first and
-run the stateful jobs on the landed table.
+continues with later rounds without any side file.  Every millisecond has
+``ROUND_SEQS`` seqs of its own, which the endpoints take in turns.  A round may
+use those of all milliseconds that it lasts, so no body is too long, and seqs
+are unique and grow from round to round even when endpoints come or go between
+runs, as long as the clock is not set back.  A retried task reads new data from
+a live feed, so there is no delivery guarantee before the landing table; land
+the feed first and run the stateful jobs on the landed table.
 
 Requests go through a ``transport``: an importable ``module:function`` taking
 ``(url, timeout_s)`` and returning an iterator of byte pieces, raising
@@ -119,7 +120,7 @@ def with_retries(open_body, endpoint: dict, sleep=time.sleep):
         sleep(endpoint["retry_delay_ms"] / 1000.0)
 
 
-def read_documents(pieces, max_records: int, max_duration_ms: float):
+def read_documents(pieces, max_records: float, max_duration_ms: float):
     """Frame documents from an iterator of byte pieces: yields document texts,
     ending after ``max_records`` documents or ``max_duration_ms`` at a
     document boundary, or at the end of the body (then any incomplete tail
@@ -144,7 +145,7 @@ def read_documents(pieces, max_records: int, max_duration_ms: float):
         count += 1
 
 
-def read_endpoint(endpoint: dict, send, max_records: int, max_duration_ms: int, sleep=time.sleep):
+def read_endpoint(endpoint: dict, send, max_records: float, max_duration_ms: int, sleep=time.sleep):
     """The documents of one round of an endpoint.
 
     When the connection breaks or times out inside the body, the document it
@@ -181,9 +182,9 @@ class _Round(InputPartition):
 
 # Rounds count milliseconds from here.
 ROUND_EPOCH = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
-# Seqs of one round, shared out among the endpoints.  Fixed, so that seqs grow
-# from round to round whatever the endpoints and limits; they stay below 2^63
-# for 2^42 milliseconds (139 years) after the epoch.
+# Seqs of one millisecond.  Fixed, so that seqs grow from round to round
+# whatever the endpoints and limits; they stay below 2^63 for 2^42
+# milliseconds (139 years) after the epoch.
 ROUND_SEQS = 1 << 21
 
 
@@ -191,15 +192,28 @@ def clock_round() -> int:
     return int((dt.datetime.now(dt.timezone.utc) - ROUND_EPOCH).total_seconds() * 1000)
 
 
+def numbered(docs, index: int, readers: int, round_no: int, clock=time.monotonic, sleep=time.sleep):
+    """(seq, document) for the documents of one of the ``readers`` of a round.
+
+    A reader ahead of the clock waits, as the next round may begin with the
+    millisecond after this one ends."""
+    began = clock()
+    for i, doc in enumerate(docs):
+        place = i * readers + index
+        later = place // ROUND_SEQS
+        while later and (ahead := (later + 1) / 1000.0 - (clock() - began)) > 0:
+            sleep(ahead)
+        yield round_no * ROUND_SEQS + place, doc
+
+
 class HttpFeedReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.endpoints = [check_endpoint(e) for e in json.loads(options["endpoints"])]
-        self.share = ROUND_SEQS // max(1, len(self.endpoints))
-        self.max_records = int(options.get("max_records", self.share))
+        self.max_records = int(options["max_records"]) if "max_records" in options else math.inf
         self.max_duration_ms = int(options.get("max_duration_ms", 10000))
         self.transport = options.get("transport")
-        if not 0 < self.max_records <= self.share:
-            raise ValueError(f"max_records must be from 1 to {self.share} with {len(self.endpoints)} endpoints")
+        if self.max_records < 1:
+            raise ValueError("max_records must be 1 or more")
         self.round = 0
 
     def initialOffset(self):
@@ -215,10 +229,9 @@ class HttpFeedReader(DataSourceStreamReader):
 
     def read(self, partition: _Round):
         e = partition.endpoint
-        base = partition.round_no * ROUND_SEQS + partition.index * self.share
         docs = read_endpoint(e, load_transport(self.transport), self.max_records, self.max_duration_ms)
-        for i, doc in enumerate(docs):
-            yield (base + i, dt.datetime.now(dt.timezone.utc), e["endpoint_id"], doc)
+        for seq, doc in numbered(docs, partition.index, len(self.endpoints), partition.round_no):
+            yield (seq, dt.datetime.now(dt.timezone.utc), e["endpoint_id"], doc)
 
 
 class HttpFeedDataSource(DataSource):
