@@ -12,9 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import exact, jaccard, lines, mixing, neighbours, packing, passages, quality, toxicity
+from tillflow.llm import divergence, exact, jaccard, lines, mixing, neighbours, packing, passages, quality, token_files, toxicity
 from tillflow.llm.labelled import CUT
 from tillflow.llm.tables import corpus_table
+from tillflow.session import run_folder
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -81,3 +82,16 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with identical texts."""
     return exact.exact_duplicates(corpus_table(spark, folder, "documents"))
+
+
+def tokens_in_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the tokens of all documents to binary files, and tell from these
+    where each document's tokens lie."""
+    written = run_folder(spark, "tokens")
+    files = token_files.write_tokens(corpus_table(spark, folder, "documents"), tokenizer_file(), written)
+    return token_files.read_tokens(files, written).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How differently the sources of each language use its words."""
+    return divergence.source_divergences(corpus_table(spark, folder, "documents"))
