@@ -17,7 +17,7 @@ int64 per block, plus 1   where the block starts, counted from the first one
 uint32 per block          smallest id
 uint8 per block           bits of a packed difference
 uint8 per block           number of exceptions
-blocks                    packed differences, places and high parts of the
+bytes of the blocks       packed differences, places and high parts of the
                           exceptions
 ========================  ==================================================
 
@@ -31,9 +31,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -93,68 +95,89 @@ def _widths(above: np.ndarray, high_bytes: int) -> np.ndarray:
     return np.choose(np.argmin(sizes, axis=0), widths)
 
 
-def encode_blocks(ids: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, int]:
-    """Blocks of ids as bytes, with the smallest id, the width and the number
-    of exceptions of each block, and the bytes of an exception's high part."""
-    n = -(-len(ids) // BLOCK)
-    if n == 0:
-        return [], np.zeros(0, "<u4"), np.zeros(0, np.uint8), np.zeros(0, np.uint8), 2
-    blocks = np.pad(ids, (0, n * BLOCK - len(ids)), mode="edge").reshape(n, BLOCK)
-    high_bytes = 2 if int(ids.max()) < 1 << 16 else 4
-    least = blocks.min(axis=1)
-    out, all_widths, all_exceptions = [], [], []
-    for first in range(0, n, PACKED_BLOCKS):
-        above = blocks[first : first + PACKED_BLOCKS] - least[first : first + PACKED_BLOCKS, None]
-        width = _widths(above, high_bytes)
-        row, place = np.nonzero(above > ((1 << width) - 1)[:, None].astype("<u4"))
-        high = (above[row, place].astype(np.uint64) >> width[row].astype(np.uint64)).astype(f"<u{high_bytes}")
-        exceptions = np.bincount(row, minlength=len(above))
-        cut = np.concatenate([[0], np.cumsum(exceptions)])
-        packed: list = [None] * len(above)
-        for w in np.unique(width):
-            of = np.flatnonzero(width == w)
-            low = above[of] & np.uint32((1 << int(w)) - 1)
-            for i, block in zip(of.tolist(), _packed(low, int(w))):
-                packed[i] = block.tobytes()
-        place = place.astype(np.uint8)
-        out += [b + place[i:j].tobytes() + high[i:j].tobytes() for b, i, j in zip(packed, cut.tolist(), cut[1:].tolist())]
-        all_widths.append(width)
-        all_exceptions.append(exceptions)
-    return out, least.astype("<u4"), np.concatenate(all_widths).astype(np.uint8), np.concatenate(all_exceptions).astype(np.uint8), high_bytes
-
-
-def decode_blocks(data: np.ndarray, starts: np.ndarray, least: np.ndarray, width: np.ndarray, exceptions: np.ndarray, high_bytes: int) -> np.ndarray:
-    """The ids of neighbouring blocks; ``data`` begins with the first one."""
-    out = np.empty((len(least), BLOCK), dtype=np.uint64)
-    begin = (starts - starts[0])[:-1]
-    for w in np.unique(width).tolist():
+def _rows(data: np.ndarray, begin: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A view of ``data`` and an index that together are the rows of ``size``
+    bytes from the places ``begin`` on, to read or to assign."""
+    return sliding_window_view(data, size, writeable=data.flags.writeable), begin
+
+
+class Blocks(NamedTuple):
+    """Neighbouring blocks as bytes, and what tells where their parts lie."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    least: np.ndarray
+    width: np.ndarray
+    exceptions: np.ndarray
+    high_bytes: int
+
+    def exception_places(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every exception its block and where its place and its high part
+        are stored."""
+        n = self.exceptions.astype(np.int64)
+        row = np.repeat(np.arange(len(n)), n)
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+        places = (self.starts[:-1] - self.starts[0] + BLOCK * self.width.astype(np.int64) // 8)[row]
+        return row, places + nth, places + n[row] + nth * self.high_bytes
+
+
+def _encoded(ids: np.ndarray, high_bytes: int) -> Blocks:
+    """Encode rows of ``BLOCK`` ids."""
+    least = ids.min(axis=1)
+    above = ids - least[:, None]
+    width = _widths(above, high_bytes)
+    row, place = np.nonzero(above > ((1 << width) - 1)[:, None].astype("<u4"))
+    exceptions = np.bincount(row, minlength=len(ids))
+    starts = np.concatenate([[0], np.cumsum(BLOCK * width // 8 + exceptions * (1 + high_bytes))])
+    out = Blocks(np.zeros(starts[-1], np.uint8), starts, least.astype("<u4"), width.astype(np.uint8), exceptions.astype(np.uint8), high_bytes)
+    for w in np.unique(width[width > 0]).tolist():
         of = np.flatnonzero(width == w)
-        out[of] = _unpacked(data[begin[of, None] + np.arange(BLOCK * w // 8)], w)
-    patched = exceptions.astype(np.int64)
-    row = np.repeat(np.arange(len(least)), patched)
+        view, at = _rows(out.data, starts[of], BLOCK * w // 8)
+        view[at] = _packed(above[of] & np.uint32((1 << w) - 1), w)
     if len(row):
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(patched) - patched, patched)
-        places = begin + BLOCK * width.astype(np.int64) // 8
-        place = data[places[row] + nth]
-        at = places[row] + patched[row] + nth * high_bytes
-        high = data[at[:, None] + np.arange(high_bytes)].copy().view(f"<u{high_bytes}")[:, 0]
-        out[row, place] |= high.astype(np.uint64) << width[row].astype(np.uint64)
-    return (out + least[:, None]).astype("<u4").ravel()
+        _, places, highs = out.exception_places()
+        out.data[places] = place
+        high = above[row, place].astype(np.uint64) >> width[row].astype(np.uint64)
+        view, at = _rows(out.data, highs, high_bytes)
+        view[at] = high.astype(f"<u{high_bytes}").view(np.uint8).reshape(-1, high_bytes)
+    return out
+
+
+def _decoded(blocks: Blocks) -> np.ndarray:
+    out = np.zeros((len(blocks.least), BLOCK), dtype=np.uint64)
+    begin = blocks.starts[:-1] - blocks.starts[0]
+    for w in np.unique(blocks.width[blocks.width > 0]).tolist():
+        of = np.flatnonzero(blocks.width == w)
+        view, at = _rows(blocks.data, begin[of], BLOCK * w // 8)
+        out[of] = _unpacked(view[at], w)
+    row, places, highs = blocks.exception_places()
+    if len(row):
+        view, at = _rows(blocks.data, highs, blocks.high_bytes)
+        high = view[at].view(f"<u{blocks.high_bytes}")[:, 0]
+        out[row, blocks.data[places]] |= high.astype(np.uint64) << blocks.width[row].astype(np.uint64)
+    return (out + blocks.least[:, None]).astype("<u4").ravel()
 
 
 def write_file(files: FileSystem, path: str, doc_ids: list[int], tokens: list[np.ndarray]) -> None:
     """Write documents and their token ids to a file."""
-    ids = np.concatenate(tokens) if tokens else np.zeros(0, "<u4")
-    blocks, least, width, exceptions, high_bytes = encode_blocks(ids)
-    starts = np.concatenate([[0], np.cumsum([len(b) for b in blocks])])
+    lengths = np.array([len(t) for t in tokens], dtype="<i8")
+    n = int(lengths.sum())
+    ids = np.empty(-(-n // BLOCK) * BLOCK, dtype="<u4")
+    if n:
+        np.concatenate(tokens, out=ids[:n])
+        ids[n:] = ids[n - 1]
+    high_bytes = 4 if n and int(ids.max()) >> 16 else 2
+    rows = ids.reshape(-1, BLOCK)
+    parts = [_encoded(rows[k : k + PACKED_BLOCKS], high_bytes) for k in range(0, len(rows), PACKED_BLOCKS)]
+    sizes = np.concatenate([np.zeros(1, np.int64), *(np.diff(p.starts) for p in parts)])
     with files.open_output_stream(path) as out:
-        out.write(np.array([len(tokens), len(ids), len(blocks), high_bytes], dtype="<i8").tobytes())
+        out.write(np.array([len(tokens), n, len(rows), high_bytes], dtype="<i8").tobytes())
         out.write(np.array(doc_ids, dtype="<i8").tobytes())
-        out.write(np.array([len(t) for t in tokens], dtype="<i8").tobytes())
-        out.write(starts.astype("<i8").tobytes())
-        for column in (least, width, exceptions):
-            out.write(column.tobytes())
-        out.write(b"".join(blocks))
+        out.write(lengths.tobytes())
+        out.write(np.cumsum(sizes).astype("<i8").tobytes())
+        for column in ("least", "width", "exceptions", "data"):
+            for part in parts:
+                out.write(getattr(part, column).tobytes())
 
 
 class TokenFile:
@@ -181,8 +204,8 @@ class TokenFile:
         a, b = begin // BLOCK, -(-end // BLOCK)
         self.file.seek(self.first_block + int(self.starts[a]))
         data = np.frombuffer(self.file.read(int(self.starts[b] - self.starts[a])), dtype=np.uint8)
-        ids = decode_blocks(data, self.starts[a : b + 1], self.least[a:b], self.width[a:b], self.exceptions[a:b], self.high_bytes)
-        return ids[begin - a * BLOCK : end - a * BLOCK]
+        blocks = Blocks(data, self.starts[a : b + 1], self.least[a:b], self.width[a:b], self.exceptions[a:b], self.high_bytes)
+        return _decoded(blocks)[begin - a * BLOCK : end - a * BLOCK]
 
     def close(self) -> None:
         self.file.close()
