@@ -19,7 +19,7 @@ def _scan_filters(plan: str) -> list[str]:
 
 
 def test_flagship_parses_once_on_the_jvm(spark, sf001):
-    df = running.running_revenue(read_feed(spark, sf001, ("seq", "value")), bucket_width=64)
+    df = running.running_revenue(read_feed(spark, sf001, ("seq", "value")), buckets=64)
     df.collect()
     plan = _plan(df)
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "MapInPandas" not in plan
@@ -37,5 +37,5 @@ def test_final_totals_combine_map_side(spark, sf001):
 
 def test_restart_filter_reaches_the_scan(spark, sf001):
     feed = read_feed(spark, sf001, ("seq", "value")).where(F.col("seq") > 1000)
-    plan = _plan(running.running_buyer_counts(feed, bucket_width=64))
+    plan = _plan(running.running_buyer_counts(feed, buckets=64))
     assert "GreaterThan(seq,1000)" in plan

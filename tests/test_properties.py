@@ -15,8 +15,8 @@ rows = st.lists(
 
 
 @settings(max_examples=15, deadline=None)
-@given(rows, st.integers(1, 25), st.booleans())
-def test_bucketed_running_sum_equals_plain_fold(spark, data, width, with_copies):
+@given(rows, st.one_of(st.integers(1, 25), st.lists(st.integers(0, 60), unique=True).map(sorted)), st.booleans())
+def test_bucketed_running_sum_equals_plain_fold(spark, data, buckets, with_copies):
     # Made-up keyed rows; a seq identifies a row, repeated seqs are copies.
     first = {}
     for seq, key, v in data:
@@ -25,7 +25,7 @@ def test_bucketed_running_sum_equals_plain_fold(spark, data, width, with_copies)
     stored = table + (table[: len(table) // 2] if with_copies else [])
     df = spark.createDataFrame(stored, "seq BIGINT, key STRING, v BIGINT")
     got = {r.seq: (r.total, r.n) for r in running_sum(
-        df, "key", "v", ["seq"], bucket_width=width, dedup=["seq"], count="n").collect()}
+        df, "key", "v", ["seq"], buckets=buckets, dedup=["seq"], count="n").collect()}
     totals, counts, exp = {}, {}, {}
     for seq, key, v in sorted(table):
         totals[key] = totals.get(key, 0) + v

@@ -109,11 +109,11 @@ def test_int32_wrap(spark):
 def test_bucketed_sum_equals_brute_force(spark, sf001):
     feed = spark.read.parquet(f"{sf001}/feed_events.parquet")
     recs = brute.records(sf001)
-    for width in (None, 7, 113):
+    for buckets in (None, 7, 113, [], [5], [3, 4, 90, 2000]):
         got = {(r.seq, r.pos): (r.name, r.line_total, r.label, r.total)
-               for r in running.running_revenue(feed, bucket_width=width).collect()}
+               for r in running.running_revenue(feed, buckets=buckets).collect()}
         assert got == brute.running_revenue(recs)
-        buyers = {r.seq: (r.sex, r.n) for r in running.running_buyer_counts(feed, bucket_width=width).collect()}
+        buyers = {r.seq: (r.sex, r.n) for r in running.running_buyer_counts(feed, buckets=buckets).collect()}
         assert buyers == brute.running_buyers(recs)
 
 
@@ -121,7 +121,7 @@ def test_odd_tables(spark, odd):
     feed = spark.read.parquet(f"{odd}/feed_events.parquet")
     recs = brute.records(odd)
     got = {(r.seq, r.pos): (r.name, r.line_total, r.label, r.total)
-           for r in running.running_revenue(feed, bucket_width=50).collect()}
+           for r in running.running_revenue(feed, buckets=50).collect()}
     assert got == brute.running_revenue(recs)
 
 
@@ -148,3 +148,26 @@ def test_parse_transactions_policies(spark):
     assert full[0].transaction.client.sex == "F" and full[0].transaction.client.age is None
     with pytest.raises(PySparkException):
         parse_transactions(feed, "price", "fail").collect()
+
+
+def test_buckets_hold_equally_many_rows(spark):
+    from pyspark.sql import functions as F
+
+    # A few huge and a few very old arrival numbers beside 40,000 usual ones.
+    seqs = spark.range(40_000).union(spark.range(5).selectExpr("id + 1000000000000000")).union(spark.range(5).selectExpr("id - 1000000000000000"))
+    buckets = running.seq_buckets(seqs.toDF("seq"))
+    sizes = [r["count"] for r in seqs.groupBy(running.bucket_of(F.col("id"), buckets)).count().collect()]
+    assert len(sizes) >= 8 and max(sizes) < 2 * 40_000 / len(sizes)
+
+
+def test_unread_fields_never_matter(spark):
+    """Made-up records that repeat keys, read and unread ones."""
+    from tillflow.operators.parse import parse_buyer_branch, parse_price_branch
+    from tillflow.session import use_utc
+
+    use_utc(spark)
+    item = '"products":[{"name":"a","amount":1,"pricePerUnit":2,"note":1,"note":2}]'
+    texts = [f'{{{item},"till":1,"till":2}}', '{"client":{"sex":"F","age":1,"age":2},"x":1,"x":[]}', f'{{{item}}} {{{item}}}', f'{{{item}}}]']
+    feed = feed_of(spark, texts)
+    assert [r.valid for r in parse_price_branch(feed).orderBy("seq").collect()] == [True, False, False, False]
+    assert [r.valid for r in parse_buyer_branch(feed).orderBy("seq").collect()] == [False, True, False, False]

@@ -3,16 +3,11 @@
 A landed record is usable only when its text, apart from surrounding JSON
 white space, is exactly one JSON object.  Spark's ``try_parse_json`` rejects
 malformed text but silently ignores anything after the first complete value
-(``{..}{..}`` parses as the first object), so the text is parsed inside two
-different wrappers:
-
-* ``[`` text ``]`` must be an array of exactly one element, and
-* ``{"k":`` text ``}`` must parse at all.
-
-Trailing content fools the array wrapper only when it starts with ``]`` and
-the object wrapper only when it starts with ``}`` or ``,``; it cannot fool
-both, so together they accept exactly the single-value texts.  The parsed
-value is a VARIANT, whose leaf types tell a JSON string from a number, which
+(``{..}{..}`` parses as the first object), so the text is parsed as the first
+element of an array whose second element is a hash of the text.  Only when the
+text is one value does the hash end up in the second place: a text would have
+to contain its own hash to close the array early.  The parsed value is a
+VARIANT, whose leaf types tell a JSON string from a number, which
 ``from_json`` cannot.
 
 Numbers follow the reading rules of the transaction format: a JSON number or
@@ -46,14 +41,10 @@ def parse_document(value: Column) -> Column:
     ``is_object`` is true when that value is an object.  Null text gives
     ``(null, false)``.
     """
-    w_array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    w_object = F.try_parse_json(F.concat(F.lit('{"k":'), value, F.lit("}")))
-    single = (
-        w_array.isNotNull()
-        & w_object.isNotNull()
-        & F.try_variant_get(w_array, "$[1]", "variant").isNull()
-    )
-    doc = F.when(single, F.try_variant_get(w_array, "$[0]", "variant"))
+    end = F.xxhash64(value)
+    parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), end.cast("string"), F.lit("]")))
+    single = F.coalesce(F.try_variant_get(parsed, "$[1]", "bigint") == end, F.lit(False))
+    doc = F.when(single, F.try_variant_get(parsed, "$[0]", "variant"))
     starts_object = F.regexp_like(value, F.lit(r"^[ \t\n\r]*\{"))
     is_object = F.coalesce(single & starts_object, F.lit(False))
     return F.struct(doc.alias("doc"), is_object.alias("is_object"))

@@ -206,12 +206,12 @@ def generate_transactions(spark: SparkSession, folder: str, seed: int = DEMO_SEE
 
 def demo_feed_running_revenue(spark: SparkSession, folder: str, seed: int = DEMO_SEED) -> DataFrame:
     demo = _demo(spark, folder, seed).select("seq", "value")
-    return running.running_revenue(demo, bucket_width=running.seq_bucket_width(_feed(spark, folder, ("seq",))))
+    return running.running_revenue(demo, buckets=running.seq_buckets(_feed(spark, folder, ("seq",))))
 
 
 def demo_feed_buyer_counts(spark: SparkSession, folder: str, seed: int = DEMO_SEED) -> DataFrame:
     demo = _demo(spark, folder, seed).select("seq", "value")
-    return running.running_buyer_counts(demo, bucket_width=running.seq_bucket_width(_feed(spark, folder, ("seq",))))
+    return running.running_buyer_counts(demo, buckets=running.seq_buckets(_feed(spark, folder, ("seq",))))
 
 
 # Captured response bodies ---------------------------------------------------

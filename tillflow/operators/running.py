@@ -6,8 +6,8 @@ one task, and here keys are few and skewed (two buyer sexes hold nearly all
 records; one product holds a tenth of all line items).  So the sum is a
 two-level prefix sum:
 
-1. rows are bucketed by ``seq div width`` (order preserving) and shuffled
-   once by ``(key, bucket)``; copies of a row are dropped inside that
+1. rows are bucketed by ``seq``, in order and about equally many in each, and
+   shuffled once by ``(key, bucket)``; copies of a row are dropped inside that
    partitioning, with no extra shuffle;
 2. a window gives the running sum and row number within ``(key, bucket)``;
 3. a small per-``(key, bucket)`` summary, aggregated on the same
@@ -16,49 +16,66 @@ two-level prefix sum:
    shuffled for the join (adaptive execution may broadcast it at run time
    when its measured size is small).
 
-No task ever holds more than one bucket of one key, and the bucket width is
-chosen from the seq range so the number of buckets grows with the data.
+No task ever holds more than one bucket of one key, and the buckets come from
+quantiles of ``seq``, so their number grows with the data.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.arith import int32_wrap
 from tillflow.operators.parse import buyer_rows, line_items
 
-# Buckets per shuffle partition when the width is chosen automatically, and
-# the smallest width (small inputs need no split).
+# Buckets per shuffle partition, and the fewest rows worth a bucket.
 BUCKETS_PER_PARTITION = 4
-MIN_BUCKET_WIDTH = 1 << 12
-
-
-def seq_bucket_width(df: DataFrame, seq: str = "seq", buckets: int | None = None) -> int:
-    """A bucket width for :func:`running_sum` from the range of ``seq``.
-
-    Reads only the ``seq`` column (min and max, one row to the driver).
-    """
-    spark = df.sparkSession
-    if buckets is None:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(1, parts * BUCKETS_PER_PARTITION)
-    row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return MIN_BUCKET_WIDTH
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return max(MIN_BUCKET_WIDTH, math.ceil(span / buckets))
+LEAST_BUCKET_ROWS = 1 << 12
+
+# How rows are bucketed by their arrival number: a fixed width, or the sorted
+# numbers at which a new bucket begins.
+Buckets = int | list[int]
+
+
+def seq_buckets(df: DataFrame, seq: str = "seq") -> list[int]:
+    """Where buckets of about equally many rows begin, for :func:`running_sum`.
+
+    The numbers come from one approximate quantile summary of ``seq``, so a
+    few very large seqs, or gaps between them, don't fill one bucket with all
+    other rows.  Only the ``seq`` column is read."""
+    n = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * BUCKETS_PER_PARTITION)
+    row = df.agg(
+        F.count(seq).alias("rows"),
+        F.percentile_approx(seq, [k / n for k in range(1, n)], 10 * n).alias("cuts"),
+    ).first()
+    step = max(1, math.ceil(n * LEAST_BUCKET_ROWS / max(1, row["rows"])))
+    return sorted({int(x) for x in (row["cuts"] or [])[step - 1 :: step]})
+
+
+def bucket_of(seq: Column, buckets: Buckets) -> Column:
+    """The bucket of an arrival number; later buckets hold larger numbers."""
+    if isinstance(buckets, int):
+        return F.floor(seq / F.lit(buckets))
+    if not buckets:
+        return F.lit(0).cast("long")
+    # A binary search for the number of cuts at or below seq.
+    cuts = F.expr(f"CAST(split('{','.join(map(str, buckets))}', ',') AS ARRAY<BIGINT>)")
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(buckets).bit_length()))))
+    return F.aggregate(
+        steps, F.lit(0),
+        lambda at, step: F.when((at + step <= len(buckets)) & (F.get(cuts, at + step - 1) <= seq), at + step).otherwise(at),
+    ).cast("long")
 
 
 def running_sum(
     df: DataFrame,
-    key: str,
+    key: str | list[str],
     value: str,
     order: list[str],
     *,
-    bucket_width: int,
+    buckets: Buckets,
     dedup: list[str] | None = None,
     base: DataFrame | None = None,
     total: str = "total",
@@ -72,39 +89,40 @@ def running_sum(
     copies and count once.  ``base`` is an optional ``(key, base_total,
     base_count)`` frame of totals to continue from.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     b = "_bucket"
     cols = df.columns
     # Non-nullable, so the join below infers no filter on one side only and
     # both uses of the shuffled rows stay identical (the shuffle is reused).
-    bucket = F.coalesce(F.floor(F.col(order[0]) / F.lit(bucket_width)), F.lit(0).cast("long"))
-    d = df.withColumn(b, bucket).repartition(key, b)
+    bucket = F.coalesce(bucket_of(F.col(order[0]), buckets), F.lit(0).cast("long"))
+    d = df.withColumn(b, bucket).repartition(*keys, b)
     if dedup:
-        first = Window.partitionBy(key, b, *dedup).orderBy(*dedup)
+        first = Window.partitionBy(*keys, b, *dedup).orderBy(*dedup)
         d = d.withColumn("_copy", F.row_number().over(first)).where("_copy = 1").drop("_copy")
 
-    local = Window.partitionBy(key, b).orderBy(*order)
+    local = Window.partitionBy(*keys, b).orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lines = d.withColumn("_lsum", F.sum(value).over(upto)).withColumn("_lcnt", F.row_number().over(local))
 
-    summary = d.groupBy(key, b).agg(F.sum(value).alias("_bsum"), F.count(F.lit(1)).alias("_bcnt"))
-    before = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    summary = d.groupBy(*keys, b).agg(F.sum(value).alias("_bsum"), F.count(F.lit(1)).alias("_bcnt"))
+    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
-        key,
+        *keys,
         b,
         F.coalesce(F.sum("_bsum").over(before), F.lit(0)).alias("_psum"),
         F.coalesce(F.sum("_bcnt").over(before), F.lit(0)).alias("_pcnt"),
     )
     if base is not None:
         summary = (
-            summary.join(base, key, "left")
+            summary.join(base, keys, "left")
             .select(
-                key,
+                *keys,
                 b,
                 (F.col("_psum") + F.coalesce("base_total", F.lit(0))).alias("_psum"),
                 (F.col("_pcnt") + F.coalesce("base_count", F.lit(0))).alias("_pcnt"),
             )
         )
-    out = lines.join(summary, [key, b])
+    out = lines.join(summary, [*keys, b])
     return out.select(
         *cols,
         (F.col("_psum") + F.col("_lsum")).cast("long").alias(total),
@@ -117,7 +135,7 @@ def label_first(name: str, count: str) -> F.Column:
     return F.when(F.col(count) == 1, F.col(name)).otherwise(F.lit("Sum"))
 
 
-def revenue_updates(lines: DataFrame, *, bucket_width: int, base: DataFrame | None = None,
+def revenue_updates(lines: DataFrame, *, buckets: Buckets, base: DataFrame | None = None,
                     carry=(), keep_count: bool = False) -> DataFrame:
     """Running revenue over line items ``(seq, pos, name, line_total, *carry)``:
     adds ``label`` and ``total``; copies of a line item count once.
@@ -125,7 +143,7 @@ def revenue_updates(lines: DataFrame, *, bucket_width: int, base: DataFrame | No
     With ``base``, totals continue from ``base_total`` and the name label is
     given only when ``base_count`` is 0 or absent."""
     r = running_sum(
-        lines, "name", "line_total", ["seq", "pos"], bucket_width=bucket_width,
+        lines, "name", "line_total", ["seq", "pos"], buckets=buckets,
         dedup=["seq", "pos"], base=base,
     )
     return r.select(
@@ -134,7 +152,7 @@ def revenue_updates(lines: DataFrame, *, bucket_width: int, base: DataFrame | No
     )
 
 
-def running_revenue(feed: DataFrame, *, bucket_width: int | None = None, emit: str = "each") -> DataFrame:
+def running_revenue(feed: DataFrame, *, buckets: Buckets | None = None, emit: str = "each") -> DataFrame:
     """Running revenue per product name, one row per line item of every
     price-valid record: ``(seq, pos, name, line_total, label, total)``.
 
@@ -147,33 +165,34 @@ def running_revenue(feed: DataFrame, *, bucket_width: int | None = None, emit: s
         return latest_revenue_per_product(feed)
     if emit != "each":
         raise ValueError("emit must be 'each' or 'latest'")
-    width = bucket_width or seq_bucket_width(feed)
-    return revenue_updates(line_items(feed), bucket_width=width)
+    buckets = buckets or seq_buckets(feed)
+    return revenue_updates(line_items(feed), buckets=buckets)
 
 
-def running_revenue_int32(feed: DataFrame, *, bucket_width: int | None = None) -> DataFrame:
+def running_revenue_int32(feed: DataFrame, *, buckets: Buckets | None = None) -> DataFrame:
     """Running revenue with 32-bit wrap-around on every line total and every
     emitted total.  Wrapping commutes with addition mod 2^32, so the wrapped
     running total is the wrap of the 64-bit running total of wrapped lines."""
-    width = bucket_width or seq_bucket_width(feed)
+    buckets = buckets or seq_buckets(feed)
     lines = line_items(feed).withColumn("line_total", int32_wrap(F.col("line_total")).cast("long"))
-    r = revenue_updates(lines, bucket_width=width)
+    r = revenue_updates(lines, buckets=buckets)
     return r.select(
         "seq", "pos", "name", F.col("line_total").cast("int").alias("line_total"), "label",
         int32_wrap(F.col("total")).alias("total"),
     )
 
 
-def count_updates(rows: DataFrame, key: str, *, bucket_width: int, base: DataFrame | None = None) -> DataFrame:
+def count_updates(rows: DataFrame, key: str, *, buckets: Buckets, base: DataFrame | None = None,
+                  keep_count: bool = False) -> DataFrame:
     """Running count of rows per ``key`` in seq order: adds ``n``."""
     r = running_sum(
-        rows.withColumn("_one", F.lit(1).cast("long")), key, "_one", ["seq"], bucket_width=bucket_width,
+        rows.withColumn("_one", F.lit(1).cast("long")), key, "_one", ["seq"], buckets=buckets,
         dedup=["seq"], base=base,
     )
-    return r.select("seq", key, F.col("total").alias("n"))
+    return r.select("seq", key, F.col("total").alias("n"), *(["updates_so_far"] if keep_count else []))
 
 
-def running_buyer_counts(feed: DataFrame, *, bucket_width: int | None = None, emit: str = "each") -> DataFrame:
+def running_buyer_counts(feed: DataFrame, *, buckets: Buckets | None = None, emit: str = "each") -> DataFrame:
     """Running count of buyer-valid records per exact sex: ``(seq, sex, n)``;
     with ``emit="latest"`` the final ``(sex, n, last_seq)`` per sex."""
     if emit == "latest":
@@ -182,5 +201,5 @@ def running_buyer_counts(feed: DataFrame, *, bucket_width: int | None = None, em
         return latest_buyer_counts(feed)
     if emit != "each":
         raise ValueError("emit must be 'each' or 'latest'")
-    width = bucket_width or seq_bucket_width(feed)
-    return count_updates(buyer_rows(feed), "sex", bucket_width=width)
+    buckets = buckets or seq_buckets(feed)
+    return count_updates(buyer_rows(feed), "sex", buckets=buckets)

@@ -22,7 +22,7 @@ from tillflow.operators.parse import (
     price_columns,
     with_document,
 )
-from tillflow.operators.running import count_updates, revenue_updates, seq_bucket_width
+from tillflow.operators.running import Buckets, count_updates, revenue_updates, seq_buckets
 from tillflow.session import table_path
 from tillflow.sinks.console import print_lines
 
@@ -123,33 +123,33 @@ def price_documents(updates: DataFrame, clock: str = "ts") -> DataFrame:
     )
 
 
-def revenue_with_clock(feed: DataFrame, *, bucket_width: int | None = None) -> DataFrame:
+def revenue_with_clock(feed: DataFrame, *, buckets: Buckets | None = None) -> DataFrame:
     """Running revenue updates carrying the record's ``ts``."""
-    width = bucket_width or seq_bucket_width(feed)
-    return revenue_updates(line_items(feed, extra=("ts",)), bucket_width=width, carry=("ts",))
+    buckets = buckets or seq_buckets(feed)
+    return revenue_updates(line_items(feed, extra=("ts",)), buckets=buckets, carry=("ts",))
 
 
-def update_lines(feed: DataFrame, *, bucket_width: int | None = None) -> DataFrame:
+def update_lines(feed: DataFrame, *, buckets: Buckets | None = None) -> DataFrame:
     """Both aggregates' updates as console lines ``(branch, seq, pos, line)``."""
-    width = bucket_width or seq_bucket_width(feed)
-    prices = revenue_updates(line_items(feed), bucket_width=width).select(
+    buckets = buckets or seq_buckets(feed)
+    prices = revenue_updates(line_items(feed), buckets=buckets).select(
         F.lit("price").alias("branch"), "seq", "pos", pair_text(F.col("label"), F.col("total")).alias("line")
     )
-    buyers = count_updates(buyer_rows(feed), "sex", bucket_width=width).select(
+    buyers = count_updates(buyer_rows(feed), "sex", buckets=buckets).select(
         F.lit("buyers").alias("branch"), "seq", F.lit(None).cast("int").alias("pos"),
         pair_text(F.col("sex"), F.col("n")).alias("line"),
     )
     return prices.unionByName(buyers)
 
 
-def console_updates(feed: DataFrame, out_folder: str, *, bucket_width: int | None = None) -> DataFrame:
+def console_updates(feed: DataFrame, out_folder: str, *, buckets: Buckets | None = None) -> DataFrame:
     """Print every update of both aggregates as ``(label,value)`` lines on the
     executors' consoles, and return the printed lines with their keys.
 
     The lines are written once to ``out_folder`` and printed from there, so
     the aggregates are computed once for both."""
     path = table_path(out_folder, "console_lines")
-    update_lines(feed, bucket_width=bucket_width).write.mode("errorifexists").parquet(path)
+    update_lines(feed, buckets=buckets).write.mode("errorifexists").parquet(path)
     lines = feed.sparkSession.read.parquet(path)
     print_lines(lines.orderBy("branch", "seq", "pos"), "line")
     return lines

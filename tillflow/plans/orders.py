@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.latest import latest_counts, latest_totals
 from tillflow.operators.parse import buyer_rows, distinct_records, line_items, line_totals
-from tillflow.operators.running import count_updates, revenue_updates, seq_bucket_width
+from tillflow.operators.running import Buckets, count_updates, revenue_updates, seq_buckets
 from tillflow.plans.feed import price_documents
 from tillflow.sources.orders import build_buyer_documents, build_transactions, read_order_tables
 
@@ -21,36 +21,36 @@ def transactions_from_orders(spark: SparkSession, folder: str) -> DataFrame:
     return build_transactions(*read_order_tables(spark, folder))
 
 
-def _width(spark: SparkSession, folder: str) -> int:
+def _buckets(spark: SparkSession, folder: str) -> list[int]:
     orders, _, _ = read_order_tables(spark, folder)
-    return seq_bucket_width(orders, "o_orderkey")
+    return seq_buckets(orders, "o_orderkey")
 
 
 def line_totals_from_orders(spark: SparkSession, folder: str) -> DataFrame:
     return line_totals(transactions_from_orders(spark, folder))
 
 
-def running_revenue_from_orders(spark: SparkSession, folder: str, *, bucket_width: int | None = None) -> DataFrame:
-    width = bucket_width or _width(spark, folder)
-    return revenue_updates(line_items(transactions_from_orders(spark, folder)), bucket_width=width)
+def running_revenue_from_orders(spark: SparkSession, folder: str, *, buckets: Buckets | None = None) -> DataFrame:
+    buckets = buckets or _buckets(spark, folder)
+    return revenue_updates(line_items(transactions_from_orders(spark, folder)), buckets=buckets)
 
 
 def latest_revenue_from_orders(spark: SparkSession, folder: str) -> DataFrame:
     return latest_totals(line_totals(transactions_from_orders(spark, folder)))
 
 
-def price_documents_from_orders(spark: SparkSession, folder: str, *, bucket_width: int | None = None) -> DataFrame:
+def price_documents_from_orders(spark: SparkSession, folder: str, *, buckets: Buckets | None = None) -> DataFrame:
     """Index documents per revenue update, the order date as the clock."""
-    width = bucket_width or _width(spark, folder)
+    buckets = buckets or _buckets(spark, folder)
     lines = line_items(transactions_from_orders(spark, folder), extra=("ts",))
-    updates = revenue_updates(lines, bucket_width=width, carry=("ts",))
+    updates = revenue_updates(lines, buckets=buckets, carry=("ts",))
     return price_documents(updates).select("seq", "pos", "price", "date")
 
 
-def running_buyer_counts_from_orders(spark: SparkSession, folder: str, *, bucket_width: int | None = None) -> DataFrame:
-    width = bucket_width or _width(spark, folder)
+def running_buyer_counts_from_orders(spark: SparkSession, folder: str, *, buckets: Buckets | None = None) -> DataFrame:
+    buckets = buckets or _buckets(spark, folder)
     orders, _, _ = read_order_tables(spark, folder)
-    return count_updates(buyer_rows(build_buyer_documents(orders)), "sex", bucket_width=width)
+    return count_updates(buyer_rows(build_buyer_documents(orders)), "sex", buckets=buckets)
 
 
 def latest_buyer_counts_from_orders(spark: SparkSession, folder: str) -> DataFrame:

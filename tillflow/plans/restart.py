@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.parse import buyer_rows, line_items
-from tillflow.operators.running import count_updates, revenue_updates, seq_bucket_width
+from tillflow.operators.running import Buckets, count_updates, revenue_updates, seq_buckets
 from tillflow.session import table_path
 
 STATE_COLUMNS = ["branch", "key", "total", "rows_seen", "through_seq"]
@@ -57,15 +57,15 @@ def save_state(last: DataFrame, base: DataFrame, branch: str, through: int | Non
 
 
 def resume_running_revenue(feed: DataFrame, state: DataFrame, out_folder: str,
-                           *, bucket_width: int | None = None) -> DataFrame:
+                           *, buckets: Buckets | None = None) -> DataFrame:
     """Running revenue over records after ``through_seq``, continuing saved
     totals: ``(seq, pos, name, line_total, label, total)``.  A name's first
     new row is labelled with the name only when it had no saved updates."""
     base, through = branch_state(state, "revenue")
     new = new_records(feed, through)
-    width = bucket_width or seq_bucket_width(new)
+    buckets = buckets or seq_buckets(new)
     updates = revenue_updates(
-        line_items(new), bucket_width=width, base=base.withColumnRenamed("key", "name"), keep_count=True
+        line_items(new), buckets=buckets, base=base.withColumnRenamed("key", "name"), keep_count=True
     )
     path = table_path(out_folder, "updates")
     updates.write.mode("errorifexists").parquet(path)
@@ -78,17 +78,16 @@ def resume_running_revenue(feed: DataFrame, state: DataFrame, out_folder: str,
 
 
 def resume_buyer_counts(feed: DataFrame, state: DataFrame, out_folder: str,
-                        *, bucket_width: int | None = None) -> DataFrame:
+                        *, buckets: Buckets | None = None) -> DataFrame:
     """Running buyer counts over records after ``through_seq``, continuing
     saved counts: ``(seq, sex, n)``."""
     base, through = branch_state(state, "buyers")
     new = new_records(feed, through)
-    width = bucket_width or seq_bucket_width(new)
-    base_by_sex = base.select(F.col("key").alias("sex"), "base_total", F.col("base_total").alias("base_count"))
-    updates = count_updates(buyer_rows(new), "sex", bucket_width=width, base=base_by_sex)
+    buckets = buckets or seq_buckets(new)
+    updates = count_updates(buyer_rows(new), "sex", buckets=buckets, base=base.withColumnRenamed("key", "sex"), keep_count=True)
     path = table_path(out_folder, "updates")
     updates.write.mode("errorifexists").parquet(path)
     written = feed.sparkSession.read.parquet(path)
-    last = written.groupBy(F.col("sex").alias("key")).agg(F.max("n").alias("v"), F.max("n").alias("c"))
-    save_state(last, base.withColumn("base_count", F.col("base_total")), "buyers", through, new, out_folder)
-    return written
+    last = written.groupBy(F.col("sex").alias("key")).agg(F.max("n").alias("v"), F.max("updates_so_far").alias("c"))
+    save_state(last, base, "buyers", through, new, out_folder)
+    return written.drop("updates_so_far")

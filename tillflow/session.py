@@ -44,6 +44,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Compute timestamps and their text forms in UTC."""
+    """Compute timestamps and their text forms in UTC, and read JSON objects
+    that repeat a key (the last one counts)."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
