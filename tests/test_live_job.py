@@ -8,6 +8,7 @@ import tempfile
 from collections import Counter
 
 from tillflow.plans import pipeline
+from tillflow.streaming.state import RunningTotals, labelled_updates
 
 SHORT, LONG = 40, 1200
 _BROKEN = set()
@@ -66,7 +67,7 @@ def test_live_rounds_lose_no_update(spark):
 
     live = spark.read.parquet(f"{run}/landing").select("seq", "value").collect()
     assert {r.value for r in live} == {d for url in urls for d in documents(url)}
-    updates = [tuple(r) for r in spark.read.parquet(f"{run}/out/updates").select("branch", "seq", "pos", "label", "value").collect()]
+    updates = [tuple(r) for r in labelled_updates(RunningTotals(spark, f"{run}/out").all_updates()).collect()]
     expected = folded([(s[0], s[3]) for s in stored] + [tuple(r) for r in live])
     assert len(updates) == len(expected)
     assert set(updates) == expected

@@ -290,15 +290,11 @@ def serialize_typed_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streaming -------------------------------------------------------------------
 
-# Micro-batches a stored table is replayed in.
-REPLAY_BATCHES = 8
-
-
 def _replayed_feed(spark: SparkSession, folder: str, run: str):
     from tillflow.streaming.replay import replay_stream
 
     use_utc(spark)
-    return replay_stream(read_feed(spark, folder), f"{run}/replay", batches=REPLAY_BATCHES)
+    return replay_stream(read_feed(spark, folder), f"{run}/replay")
 
 
 def _batches(spark: SparkSession, out: str) -> DataFrame:
@@ -316,40 +312,42 @@ def replay_feed_as_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
     from tillflow.streaming.jobs import running_revenue_stream
+    from tillflow.streaming.state import revenue_updates
 
     run = run_folder(spark, "stream_running_revenue")
-    running_revenue_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out").drop("ts")
+    totals = running_revenue_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
+    return revenue_updates(totals.all_updates()).drop("ts")
 
 
 def stream_running_buyer_counts(spark: SparkSession, folder: str) -> DataFrame:
     from tillflow.streaming.jobs import running_buyers_stream
+    from tillflow.streaming.state import buyer_updates
 
     run = run_folder(spark, "stream_running_buyer_counts")
-    running_buyers_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    totals = running_buyers_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
+    return buyer_updates(totals.all_updates())
 
 
-def _latest_emitted(df: DataFrame, key: str) -> DataFrame:
-    """The last emitted row per key (largest micro-batch number)."""
-    return df.groupBy(key).agg(F.max_by(F.struct(*[c for c in df.columns if c not in (key, "batch")]), "batch")
-                               .alias("r")).select(key, "r.*")
+def _latest_emitted(changes: DataFrame) -> DataFrame:
+    """The last emitted total per key (largest micro-batch number)."""
+    last = F.max_by(F.struct("value", "updates", "last_seq"), "version").alias("r")
+    return changes.groupBy("key").agg(last).select("key", "r.*")
 
 
 def stream_latest_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    from tillflow.streaming.jobs import latest_revenue_stream
+    from tillflow.streaming.jobs import running_revenue_stream
 
     run = run_folder(spark, "stream_latest_revenue")
-    latest_revenue_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
-    return _latest_emitted(_batches(spark, f"{run}/out"), "name")
+    totals = running_revenue_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
+    return _latest_emitted(totals.all_changes()).toDF("name", "total", "updates", "last_seq")
 
 
 def stream_latest_buyer_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from tillflow.streaming.jobs import latest_buyers_stream
+    from tillflow.streaming.jobs import running_buyers_stream
 
     run = run_folder(spark, "stream_latest_buyer_counts")
-    latest_buyers_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
-    return _latest_emitted(_batches(spark, f"{run}/out"), "sex")
+    totals = running_buyers_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
+    return _latest_emitted(totals.all_changes()).select(F.col("key").alias("sex"), F.col("value").alias("n"), "last_seq")
 
 
 def stream_quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,18 +371,31 @@ def feed_job_end_to_end(spark: SparkSession, folder: str, **index_options) -> Da
     """The whole job on the feed read as a stream: both aggregates, the index
     (when index options are given) and the console."""
     from tillflow.streaming.jobs import whole_job_stream
+    from tillflow.streaming.state import labelled_updates
 
     run = run_folder(spark, "feed_job_end_to_end")
-    whole_job_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint",
-                     index_options=index_options or None)
-    return spark.read.parquet(f"{run}/out/updates").select("branch", "seq", "pos", "label", "value")
+    totals = whole_job_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint",
+                              index_options=index_options or None)
+    return labelled_updates(totals.all_updates())
 
 
 def stream_index_price_updates(spark: SparkSession, folder: str, **index_options) -> None:
     from tillflow.streaming.jobs import price_index_stream
 
     run = run_folder(spark, "stream_index_price_updates")
-    price_index_stream(_replayed_feed(spark, folder, run), f"{run}/checkpoint", index_options)
+    price_index_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint", index_options)
+
+
+def always_on_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The job as it runs on live feeds, over the captured responses: it takes
+    pieces as they arrive, is stopped and started again on the way, and gives
+    the last value and the number of updates of every key."""
+    from tillflow.plans.pipeline import captured_responses, run_captured_responses
+
+    use_utc(spark)
+    received = captured_responses(read_table(spark, folder, "feed_endpoints"), read_table(spark, folder, "feed_responses"),
+                                  read_chunks(spark, folder))
+    return run_captured_responses(received, run_folder(spark, "always_on_feed_job"))
 
 
 def generate_transaction_stream(spark: SparkSession, folder: str, seed: int = DEMO_SEED) -> DataFrame:
@@ -412,8 +423,7 @@ def _replayed_pieces(spark: SparkSession, folder: str, run: str):
     from tillflow.streaming.replay import replay_stream
 
     use_utc(spark)
-    return replay_stream(pieces_with_markers(read_chunks(spark, folder)), f"{run}/replay",
-                         batches=REPLAY_BATCHES, order="arrive")
+    return replay_stream(pieces_with_markers(read_chunks(spark, folder)), f"{run}/replay", order="arrive")
 
 
 def stream_split_captured_bodies(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,10 +11,14 @@ are larger) continue the same checkpointed state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.plans.endpoints import readable_endpoints
 from tillflow.sources.http import read_http_stream
-from tillflow.streaming.jobs import whole_job_stream
+from tillflow.streaming.framing import PIECE_COLUMNS, response_markers
+from tillflow.streaming.jobs import landed_records, start_whole_job, whole_job_stream
+from tillflow.streaming.state import RunningTotals, labelled_updates
 from tillflow.streaming.replay import files_per_range, publish_ranges, run_to_end, stage_ranges
 
 FEED_SCHEMA = "seq BIGINT, ts TIMESTAMP, endpoint_id BIGINT, value STRING"
@@ -71,7 +75,7 @@ def backfill_then_live(feed: DataFrame, endpoints: list[dict], folder: str, *, b
     run_job(spark, landing, folder, files)
     land_live(spark, endpoints, landing, f"{folder}/live_checkpoint", **live_options)
     run_job(spark, landing, folder)
-    return spark.read.parquet(f"{folder}/out/updates")
+    return labelled_updates(RunningTotals(spark, f"{folder}/out").all_updates())
 
 
 def run_pipeline(source: DataFrame, out: str, checkpoint: str, *, index_options: dict | None = None,
@@ -81,3 +85,63 @@ def run_pipeline(source: DataFrame, out: str, checkpoint: str, *, index_options:
     ``index_options`` are given) and the console.  Runs until the available
     input is processed; state continues from ``checkpoint``."""
     whole_job_stream(source, out, checkpoint, index_options=index_options, print_to_console=print_to_console)
+
+
+def captured_responses(endpoints: DataFrame, responses: DataFrame, chunks: DataFrame) -> DataFrame:
+    """What the readers of the valid feeds received, in the form in which a
+    live reader hands it on: response pieces, and a marker where a connection
+    was closed (``PIECE_COLUMNS``; ``received_at`` gives the order)."""
+    pieces = chunks.select(*PIECE_COLUMNS[:-1]).withColumn("closed", F.lit(False))
+    valid = readable_endpoints(endpoints).select("endpoint_id")
+    return pieces.unionByName(response_markers(responses)).join(valid, "endpoint_id", "left_semi").select(*PIECE_COLUMNS)
+
+
+class LiveJob:
+    """The whole job on a folder into which response pieces are landed.
+
+    ``start`` lets it run, and take up new pieces, until ``stop``; starting it
+    again goes on where it stopped, also in another process.  Stopping is safe
+    at any moment: a micro-batch that was not finished is run again as a whole
+    and replaces what it had written."""
+
+    def __init__(self, spark: SparkSession, arrivals: str, folder: str, **options) -> None:
+        self.spark, self.arrivals, self.folder = spark, arrivals, folder
+        self.options = {"write_documents": True, **options}
+        self.query: StreamingQuery | None = None
+
+    def start(self, files: int = 100) -> None:
+        """``files`` bounds the files of one micro-batch."""
+        schema = self.spark.read.parquet(self.arrivals).schema
+        pieces = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(self.arrivals)
+        self.query = start_whole_job(landed_records(pieces), self.folder, f"{self.folder}/checkpoint", land=True, **self.options)
+
+    def catch_up(self) -> None:
+        """Wait until all pieces landed so far have been counted."""
+        self.query.processAllAvailable()
+
+    def stop(self) -> None:
+        self.query.stop()
+
+    def totals(self) -> DataFrame:
+        """The last running value and the number of updates of every key:
+        ``(branch, key, updates, value)``."""
+        changes = RunningTotals(self.spark, self.folder).all_changes()
+        last = changes.groupBy("branch", "key").agg(F.max_by(F.struct("updates", "value"), "version").alias("last"))
+        return last.select("branch", "key", "last.*")
+
+
+def run_captured_responses(received: DataFrame, folder: str, **options) -> DataFrame:
+    """Run the live job over responses as they were captured, with a stop and
+    a restart on the way; returns its totals."""
+    spark = received.sparkSession
+    arrivals = f"{folder}/arrivals"
+    staged = stage_ranges(received, f"{folder}/captured", order="received_at")
+    files = files_per_range(spark, staged)
+    job = LiveJob(spark, arrivals, f"{folder}/job", **options)
+    half = len(staged) // 2
+    for ranges in (staged[:half], staged[half:]):
+        publish_ranges(spark, ranges, arrivals, files)
+        job.start(files)
+        job.catch_up()
+        job.stop()
+    return job.totals()

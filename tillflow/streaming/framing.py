@@ -9,7 +9,9 @@ in ``chunk_no`` order, and never again.
 
 A body ends with an end-of-body marker row (``closed`` true).  Then the
 remaining pieces are taken in ``chunk_no`` order, decoding is finished, and
-any incomplete tail is released as a record with ``complete`` false.  The
+any incomplete tail is released as a record with ``complete`` false.  Of a
+closed body only that it is closed stays behind, so a piece that comes again
+later is recognised.  The
 result over a whole stream equals the batch framing of
 :mod:`tillflow.sources.framing`.
 """
@@ -26,9 +28,19 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tillflow.sources.framing import FRAMED_SCHEMA, BodyFramer
 
 STATE_SCHEMA = "blob BINARY"
+CLOSED = b""
 PIECE_COLUMNS = ["chunk_id", "body_id", "endpoint_id", "chunk_no", "received_at", "payload", "closed"]
 
 
+def response_markers(responses: DataFrame) -> DataFrame:
+    """One end-of-body marker for every logged response that had a body, at
+    the time when its connection was closed."""
+    return responses.where("body_id IS NOT NULL").select(
+        F.lit(None).cast("long").alias("chunk_id"), "body_id", "endpoint_id", F.lit(None).cast("int").alias("chunk_no"),
+        F.col("closed_at").alias("received_at"), F.lit(None).cast("binary").alias("payload"), F.lit(True).alias("closed"),
+    )
+
+
 def close_markers(pieces: DataFrame) -> DataFrame:
     """One end-of-body marker per body of a stored set of pieces (a live
     reader emits the marker when the connection ends)."""
@@ -43,7 +55,12 @@ def close_markers(pieces: DataFrame) -> DataFrame:
 
 
 def frame_state_fn(key, pdfs, state: GroupState):
-    body = pickle.loads(state.get[0]) if state.exists else BodyFramer()
+    body = BodyFramer()
+    if state.exists:
+        if state.get[0] == CLOSED:
+            return
+        # Only plain values are kept, under the names of the attributes.
+        vars(body).update(pickle.loads(state.get[0]))
     pdf = pd.concat(list(pdfs), ignore_index=True)
     closed = False
     for r in pdf.itertuples(index=False):
@@ -56,9 +73,9 @@ def frame_state_fn(key, pdfs, state: GroupState):
     body.advance(final=closed)
     records = body.frame(final=closed)
     if closed:
-        state.remove()
+        state.update((CLOSED,))
     else:
-        state.update((pickle.dumps(body, protocol=5),))
+        state.update((pickle.dumps(vars(body), protocol=5),))
     if records:
         yield pd.DataFrame({
             "body_id": [int(key[0])] * len(records),
@@ -79,8 +96,9 @@ def stream_frames(pieces: DataFrame) -> DataFrame:
 
 
 # Records landed from a stream get ``seq = body_id * 2^SEQ_DOC_BITS + doc_no``:
-# unique, and increasing with doc_no within a body.
-SEQ_DOC_BITS = 20
+# unique, and increasing with doc_no within a body.  That leaves room for 2^35
+# bodies of 2^28 documents each.
+SEQ_DOC_BITS = 28
 
 
 def landed_seq(body_id, doc_no):

@@ -14,14 +14,22 @@ micro-batch is read and written by ``K`` tasks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Rows of a range, and so of a micro-batch, and the fewest ranges of a table.
+RANGE_ROWS = 500_000
+LEAST_RANGES = 3
+
 
-def stage_ranges(table: DataFrame, folder: str, batches: int, order: str = "seq") -> list[tuple[str, int]]:
-    """Write ``table`` as ``batches`` range files ordered by ``order``;
-    returns ``(path, rows)`` of the staged files in range order (one small
-    row per file comes to the Spark driver)."""
+def stage_ranges(table: DataFrame, folder: str, batches: int | None = None, order: str = "seq") -> list[tuple[str, int]]:
+    """Write ``table`` as ``batches`` range files ordered by ``order``, by
+    default one for every ``RANGE_ROWS`` rows; returns ``(path, rows)`` of the
+    staged files in range order (one small row per file comes to the Spark
+    driver)."""
+    batches = batches or max(LEAST_RANGES, math.ceil(table.count() / RANGE_ROWS))
     staged = f"{folder}/staged"
     table.repartitionByRange(batches, order).sortWithinPartitions(order).write.mode("errorifexists").parquet(staged)
     spark = table.sparkSession
@@ -45,9 +53,9 @@ def publish_ranges(spark: SparkSession, staged: list[tuple[str, int]], stream_fo
         spark.read.parquet(path).repartition(files).write.mode("append").parquet(stream_folder)
 
 
-def replay_stream(table: DataFrame, folder: str, *, batches: int = 8, order: str = "seq") -> DataFrame:
+def replay_stream(table: DataFrame, folder: str, *, batches: int | None = None, order: str = "seq") -> DataFrame:
     """A streaming DataFrame that delivers ``table`` in ``batches`` ordered
-    micro-batches, then ends (run it with ``trigger(availableNow=True)``)."""
+    micro-batches (see ``stage_ranges``), then ends (run it with ``trigger(availableNow=True)``)."""
     spark = table.sparkSession
     stream_folder = f"{folder}/stream"
     staged = stage_ranges(table, folder, batches, order)

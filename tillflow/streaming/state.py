@@ -1,173 +1,92 @@
-"""Keyed running state for streams: one update per input row, in order.
-
-A native streaming aggregation emits one row per key per micro-batch, and
-ordered window functions are not allowed on streams, so per-row running
-values use ``applyInPandasWithState``: one state row per key, kept for the
-life of the query (no timeout) and checkpointed with the query.  The state
-is ``(total, rows_seen, last_seq, last_pos)``; the count, not the total,
-decides whether a row is a key's first, since a total of 0 does not mean
-"never seen".
-
-Rows of a key may arrive in several Arrow chunks and in any order inside a
-micro-batch, so they are gathered, de-duplicated and sorted before folding.
-The stream follows seq, so a row at or below the last ``(seq, pos)`` already
-folded for its key is a copy of a stored row that came in an earlier
-micro-batch, and is skipped as well.
-A micro-batch holds a bounded slice of the stream, so a hot key's slice is
-bounded too.
-"""
-
-from __future__ import annotations
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-STATE_SCHEMA = "total LONG, rows_seen LONG, last_seq LONG, last_pos INT"
-
-
-def _gather(pdfs: Iterator[pd.DataFrame], identity: list[str], order: list[str]) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    return pdf.drop_duplicates(subset=identity).sort_values(order, kind="stable")
-
-
-def _after(pdf: pd.DataFrame, identity: list[str], last_seq, last_pos) -> pd.DataFrame:
-    """Rows strictly after ``(last_seq, last_pos)`` in stream order."""
-    if last_seq is None:
-        return pdf
-    if len(identity) == 1:
-        return pdf[pdf["seq"] > last_seq]
-    pos = pdf["pos"].fillna(-1)
-    return pdf[(pdf["seq"] > last_seq) | ((pdf["seq"] == last_seq) & (pos > last_pos))]
-
-
-def _running(key, pdfs, state: GroupState, identity, order, value):
-    total, seen, last_seq, last_pos = state.get if state.exists else (0, 0, None, None)
-    pdf = _after(_gather(pdfs, identity, order), identity, last_seq, last_pos)
-    vals = pdf[value].astype("int64").to_numpy()
-    totals = total + vals.cumsum()
-    counts = seen + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
-    if len(pdf):
-        tail = pdf.iloc[-1]
-        pos = int(tail["pos"]) if len(identity) > 1 and pd.notna(tail["pos"]) else -1
-        state.update((int(totals[-1]), int(counts[-1]), int(tail["seq"]), pos))
-    return pdf.assign(_total=totals, _count=counts)
-
-
-def revenue_state_fn(key, pdfs, state: GroupState):
-    pdf = _running(key, pdfs, state, ["seq", "pos"], ["seq", "pos"], "line_total")
-    label = pdf["name"].where(pdf["_count"] == 1, "Sum")
-    yield pd.DataFrame({
-        "seq": pdf["seq"], "pos": pdf["pos"], "name": pdf["name"], "line_total": pdf["line_total"],
-        "label": label, "total": pdf["_total"], "ts": pdf["ts"],
-    })
-
-
-REVENUE_SCHEMA = "seq LONG, pos INT, name STRING, line_total LONG, label STRING, total LONG, ts TIMESTAMP"
-
-
-def buyers_state_fn(key, pdfs, state: GroupState):
-    pdf = _running(key, pdfs, state, ["seq"], ["seq"], "one")
-    yield pd.DataFrame({"seq": pdf["seq"], "sex": pdf["sex"], "n": pdf["_total"]})
-
-
-BUYERS_SCHEMA = "seq LONG, sex STRING, n LONG"
-
-
-def stream_revenue_updates(lines: DataFrame) -> DataFrame:
-    """Append-mode running revenue over a stream of line items
-    ``(seq, ts, pos, name, line_total)``; ``ts`` is carried along."""
-    return lines.groupBy("name").applyInPandasWithState(
-        revenue_state_fn, REVENUE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+"""Running totals on streams: one update per input row, in order.
 
+Each micro-batch is summed like a batch table, with the two-level running sum
+of :mod:`tillflow.operators.running`, on top of the totals that the earlier
+micro-batches left.  So a key that has most rows of a batch is still spread
+over many tasks, and nothing but Spark's own operators touches a row.
 
-def stream_buyer_updates(rows: DataFrame) -> DataFrame:
-    """Append-mode running counts over a stream of buyer rows ``(seq, sex)``."""
-    from pyspark.sql import functions as F
-
-    return rows.withColumn("one", F.lit(1).cast("long")).groupBy("sex").applyInPandasWithState(
-        buyers_state_fn, BUYERS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-# Latest values (update mode) ------------------------------------------------
-
-LATEST_STATE = "total LONG, updates LONG, last_seq LONG"
-
-
-def _latest(key, pdfs, state: GroupState, identity, value):
-    total, updates, last = state.get if state.exists else (0, 0, None)
-    pdf = pd.concat(list(pdfs), ignore_index=True).drop_duplicates(subset=identity)
-    if last is not None:
-        # Rows of a record arrive together, so anything at or below the last
-        # seq folded for this key is a copy from an earlier micro-batch.
-        pdf = pdf[pdf["seq"] > last]
-    if len(pdf) == 0:
-        return None
-    total += int(pdf[value].astype("int64").sum())
-    updates += len(pdf)
-    top = int(pdf["seq"].max())
-    last = top if last is None else max(int(last), top)
-    state.update((total, updates, last))
-    return total, updates, last
-
-
-def latest_revenue_fn(key, pdfs, state: GroupState):
-    r = _latest(key, pdfs, state, ["seq", "pos"], "line_total")
-    if r is not None:
-        yield pd.DataFrame({"name": [key[0]], "total": [r[0]], "updates": [r[1]], "last_seq": [r[2]]})
-
-
-def latest_buyers_fn(key, pdfs, state: GroupState):
-    r = _latest(key, pdfs, state, ["seq"], "one")
-    if r is not None:
-        yield pd.DataFrame({"sex": [key[0]], "n": [r[1]], "last_seq": [r[2]]})
-
-
-def stream_latest_revenue(lines: DataFrame) -> DataFrame:
-    """Update-mode current revenue per name: changed names per micro-batch."""
-    return lines.groupBy("name").applyInPandasWithState(
-        latest_revenue_fn, "name STRING, total LONG, updates LONG, last_seq LONG", LATEST_STATE, "update",
-        GroupStateTimeout.NoTimeout,
-    )
-
+Records count in the order of micro-batches, and by ``(seq, pos)`` inside one.
+A record with a lower ``seq`` than others before it is late, not lost: it gets
+its updates when it comes.  A record that comes again gets none.
+"""
 
-def stream_latest_buyers(rows: DataFrame) -> DataFrame:
-    """Update-mode current counts per sex: changed sexes per micro-batch."""
-    from pyspark.sql import functions as F
+from __future__ import annotations
 
-    return rows.withColumn("one", F.lit(1).cast("long")).groupBy("sex").applyInPandasWithState(
-        latest_buyers_fn, "sex STRING, n LONG, last_seq LONG", LATEST_STATE, "update",
-        GroupStateTimeout.NoTimeout,
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillflow.operators.running import running_sum, seq_buckets
+from tillflow.streaming.tables import SeenSeqs, StateTable
+
+# One update of either branch.  ``value`` is the running total, ``amount``
+# what this update added, ``updates`` how many the key has had.
+UPDATES = (
+    "branch STRING, key STRING, seq BIGINT, pos INT, amount BIGINT, ts TIMESTAMP, value BIGINT, updates BIGINT"
+)
+TOTALS = "branch STRING, key STRING, value BIGINT, updates BIGINT, last_seq BIGINT"
+
+
+class RunningTotals:
+    """Running totals by (branch, key), saved below ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+        self.totals = StateTable(spark, f"{folder}/totals", TOTALS, ["branch", "key"])
+        self.seen = SeenSeqs(spark, f"{folder}/seen")
+
+    def add(self, batch: DataFrame, batch_id: int, rows_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Count a micro-batch of records with a ``seq``.
+
+        ``rows_of`` turns records into rows (branch, key, seq, pos, amount,
+        ts).  Saves and returns their updates, as ``UPDATES``."""
+        rows = self.seen.new(rows_of(batch), batch_id)
+        before = self.totals.before(batch_id)
+        base = before.select("branch", "key", F.col("value").alias("base_total"), F.col("updates").alias("base_count"))
+        updates = running_sum(
+            rows, ["branch", "key"], "amount", ["seq", "pos"], buckets=seq_buckets(batch), dedup=["seq", "pos"],
+            base=base if batch_id else None, total="value", count="updates",
+        )
+        path = f"{self.folder}/updates/batch={batch_id}"
+        updates.write.mode("overwrite").parquet(path)
+        updates = self.spark.read.schema(UPDATES).parquet(path)
+
+        last = updates.groupBy("branch", "key").agg(
+            F.max_by("value", "updates").alias("value"), F.max("updates").alias("updates"), F.max("seq").alias("last_seq")
+        )
+        if batch_id:  # a late record is not the last one
+            earlier = before.select("branch", "key", F.col("last_seq").alias("_last"))
+            last = last.join(earlier, ["branch", "key"], "left").withColumn("last_seq", F.greatest("last_seq", "_last")).drop("_last")
+        self.totals.write(batch_id, last)
+        self.seen.add(batch, batch_id)
+        return updates
+
+    def all_updates(self) -> DataFrame:
+        """The updates of all micro-batches so far."""
+        return self.spark.read.schema(UPDATES + ", batch INT").parquet(f"{self.folder}/updates")
+
+    def all_changes(self) -> DataFrame:
+        """The totals that each micro-batch changed, with its ``version``."""
+        return self.spark.read.schema(TOTALS + ", version INT").parquet(f"{self.folder}/totals/changes")
+
+
+def revenue_updates(updates: DataFrame) -> DataFrame:
+    """``(seq, pos, name, line_total, label, total, ts)`` of the price branch."""
+    label = F.when(F.col("updates") == 1, F.col("key")).otherwise(F.lit("Sum"))
+    return updates.where("branch = 'price'").select(
+        "seq", "pos", F.col("key").alias("name"), F.col("amount").alias("line_total"), label.alias("label"),
+        F.col("value").alias("total"), "ts",
     )
 
 
-# Both branches in one stateful operator ---------------------------------------
+def buyer_updates(updates: DataFrame) -> DataFrame:
+    """``(seq, sex, n)`` of the buyer branch."""
+    return updates.where("branch = 'buyers'").select("seq", F.col("key").alias("sex"), F.col("value").alias("n"))
 
 
-def both_fn(key, pdfs, state: GroupState):
-    branch = key[0]
-    identity = ["seq", "pos"] if branch == "price" else ["seq"]
-    pdf = _running(key, pdfs, state, identity, identity, "value")
-    if branch == "price":
-        label = pdf["key"].where(pdf["_count"] == 1, "Sum")
-    else:
-        label = pdf["key"]
-    yield pd.DataFrame({
-        "branch": pdf["branch"], "seq": pdf["seq"], "pos": pdf["pos"], "label": label, "value": pdf["_total"],
-        "ts": pdf["ts"],
-    })
-
-
-BOTH_SCHEMA = "branch STRING, seq LONG, pos INT, label STRING, value LONG, ts TIMESTAMP"
-
-
-def stream_both_updates(rows: DataFrame) -> DataFrame:
-    """Running updates of both branches from one stream of
-    ``(branch, key, seq, pos, value, ts)`` rows, keyed by ``(branch, key)``."""
-    return rows.groupBy("branch", "key").applyInPandasWithState(
-        both_fn, BOTH_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def labelled_updates(updates: DataFrame) -> DataFrame:
+    """``(branch, seq, pos, label, value)`` of both branches."""
+    sums = (F.col("branch") == "price") & (F.col("updates") > 1)
+    label = F.when(sums, F.lit("Sum")).otherwise(F.col("key"))
+    return updates.select("branch", "seq", "pos", label.alias("label"), "value")
