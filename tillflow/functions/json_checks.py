@@ -130,6 +130,14 @@ def variant_int32(v: Column) -> Column:
     return F.when(in_range, as_double.cast("int"))
 
 
+def variant_int64(v: Column) -> Column:
+    """A VARIANT leaf read as BIGINT by the same rules; null outside 64 bits."""
+    kind, text = F.schema_of_variant(v), v.cast("string")
+    is_number = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+    numeric = is_number | ((kind == "STRING") & F.regexp_like(text, F.lit(NUMERIC_TEXT)))
+    return F.when(numeric, text.try_cast("decimal(38,18)").try_cast("bigint"))
+
+
 def buyer_sex(doc: Column) -> Column:
     """``client.sex`` of a parsed object when it is a JSON string, else null."""
     return variant_string(F.try_variant_get(doc, "$.client.sex", "variant"))

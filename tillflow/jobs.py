@@ -9,7 +9,7 @@ All jobs compute in UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -224,6 +224,15 @@ def split_captured_bodies(spark: SparkSession, folder: str) -> DataFrame:
     return split(read_chunks(spark, folder)).select("body_id", "doc_no", "endpoint_id", "value", "complete")
 
 
+def recover_lost_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions behind error pages and broken text in captured bodies."""
+    use_utc(spark)
+    from tillflow.sources.framing import split_captured_bodies as split
+    from tillflow.sources.recovery import recover_lost_transactions as recover
+
+    return recover(split(read_chunks(spark, folder)))
+
+
 def land_captured_feed(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return captures.land_captured_feed(read_chunks(spark, folder), run_folder(spark, "land_captured_feed"))
@@ -255,24 +264,30 @@ def index_price_updates(spark: SparkSession, folder: str, **index_options) -> No
 # Extension points -----------------------------------------------------------
 
 
-def flat_map_line_totals(spark: SparkSession, folder: str) -> DataFrame:
+def flat_map_line_totals(spark: SparkSession, folder: str, errors: Observation | None = None) -> DataFrame:
     """Line totals from the price branch's per-record function run through
-    the generic flat-map (errors counted in an accumulator)."""
+    the generic flat-map; ``errors`` tells how many records it refused."""
     from tillflow.operators.udf import flat_map, price_pairs
 
-    errors = spark.sparkContext.accumulator(0)
     records = parse.distinct_records(_feed(spark, folder))
     return flat_map(records, price_pairs, "name STRING, line_total BIGINT", errors=errors)
 
 
 def running_reduce_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Running revenue from the keyed reduce function run through the
-    generic running reduce."""
-    from tillflow.operators.udf import add_revenue, first_revenue, running_reduce
+    generic running reduce, in many tasks for a product that sells a lot."""
+    from tillflow.operators.udf import add_revenue, first_revenue, merge_revenue, running_reduce
+
+    feed = _feed(spark, folder)
+    return running_reduce(parse.line_totals(feed), "name", ["seq", "pos"], first_revenue, add_revenue,
+                          "label STRING, total BIGINT", merge=merge_revenue, buckets=running.seq_buckets(feed))
 
-    lines = parse.line_totals(_feed(spark, folder))
-    return running_reduce(lines, "name", ["seq", "pos"], first_revenue, add_revenue,
-                          "label STRING, total BIGINT")
+
+def also_bought(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product the ten that are most often in the same baskets."""
+    from tillflow.operators.baskets import also_bought as partners
+
+    return partners(_feed(spark, folder))
 
 
 def parse_full_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,6 +401,14 @@ def stream_index_price_updates(spark: SparkSession, folder: str, **index_options
     price_index_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint", index_options)
 
 
+def stream_hourly_shop_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per shop and hour from the feed read as a stream."""
+    from tillflow.streaming.shops import shop_sales_stream
+
+    run = run_folder(spark, "stream_hourly_shop_sales")
+    return shop_sales_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint").latest()
+
+
 def always_on_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     """The job as it runs on live feeds, over the captured responses: it takes
     pieces as they arrive, is stopped and started again on the way, and gives
@@ -457,8 +480,9 @@ def running_reduce_user_function(spark: SparkSession, folder: str) -> DataFrame:
     """The generic running reduce with a keyed count: per sex, every step of
     the fold over the flat-mapped ``(sex, 1)`` rows in seq order:
     ``(seq, sex, label, n)``."""
-    from tillflow.operators.udf import add_count, first_count, running_reduce
+    from tillflow.operators.udf import add_count, first_count, merge_counts, running_reduce
 
     pairs = flat_map_user_function(spark, folder).select("seq", "sex", "one")
-    folded = running_reduce(pairs, "sex", ["seq"], first_count, add_count, "label STRING, n BIGINT")
+    folded = running_reduce(pairs, "sex", ["seq"], first_count, add_count, "label STRING, n BIGINT",
+                            merge=merge_counts, buckets=running.seq_buckets(_feed(spark, folder, ("seq",))))
     return folded.select("seq", "sex", "label", "n")

@@ -85,9 +85,8 @@ def approx_line_total_quantiles(feed: DataFrame, accuracy: int = 10000) -> DataF
 
 def approx_top_products_by_revenue(feed: DataFrame, k: int = 20) -> DataFrame:
     """Heavy hitters by revenue: the ``k`` names with the most revenue,
-    estimated in one pass with bounded memory per task (a signed count-min
-    table plus per-partition candidates, see
-    :mod:`tillflow.operators.sketches`).  Output is ``(rank, name, est_total)``."""
+    estimated in one pass with bounded memory per task and a firm bound of
+    the error (see :mod:`tillflow.operators.sketches`).  Output is ``(rank, name, est_total)``."""
     from tillflow.operators.sketches import heavy_hitters
 
     return heavy_hitters(distinct_lines(feed), k)

@@ -1,97 +1,61 @@
-"""Heavy hitters by revenue in one pass with bounded memory.
+"""Heavy hitters by revenue in one pass with bounded memory and a firm bound.
 
-Each partition of the line items is folded, in one Arrow-batched pass, into
+Every task keeps a weighted Misra-Gries summary of its line items: at most
+``counters`` names with a lower bound of their revenue.  When more names come
+in, the largest amount that did not make it is taken off all of them; since it
+is taken off more than ``counters`` names each time, the amounts taken off one
+name sum up to less than 1 / ``counters`` of the task's revenue.  The tasks'
+bounds of a name are then added up, and with them their errors, so
 
-* a count-min table of ``depth`` rows by ``width`` cells, kept twice: once
-  for positive and once for negative line totals (each half only
-  over-estimates, so a name's estimate is ``min`` over rows of the positive
-  half minus ``min`` over rows of the negative half), and
-* the partition's ``candidates`` names with the largest absolute revenue.
+    revenue - A / counters <= estimate <= revenue
 
-A name whose revenue is a share s of all absolute revenue has at least that
-share in some partition, so it is a candidate there as long as s is above
-1/``candidates``.  The tables (at most ``depth * width`` cells per
-partition) are summed map-side; each candidate is then estimated from the
-merged table.  With the defaults the estimate is within a few ten-thousandths
-of the total absolute revenue with high probability.  Memory per task is
-the table and the candidate list, not the number of names.
+holds for every name, in whatever order and over however many tasks the items
+come, where A is the revenue of all names.  Refunds are summed up apart in the
+same way and subtracted; A then is the sum of all absolute line totals, and an
+estimate may be off by A / ``counters`` in either direction.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "kind STRING, row INT, cell INT, pos LONG, neg LONG, name STRING"
+COUNTERS = 4_000
 
 
-def _cells(names: pd.Series, depth: int, width: int) -> np.ndarray:
-    """Cell of each name in each row: an array of shape (depth, n)."""
-    out = np.empty((depth, len(names)), dtype=np.int64)
-    for r in range(depth):
-        out[r] = [xxhash.xxh64_intdigest(n.encode("utf-8"), seed=r) % width for n in names]
-    return out
+def kept(amounts: pd.Series, counters: int) -> pd.Series:
+    """The ``counters`` largest amounts, less the largest of the others."""
+    if len(amounts) <= counters:
+        return amounts
+    order = amounts.sort_values(ascending=False, kind="stable")
+    return (order.iloc[:counters] - order.iloc[counters]).clip(lower=0)
 
 
-def _summarize(depth: int, width: int, candidates: int):
+def _summary(counters: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pos = np.zeros((depth, width), dtype=np.int64)
-        neg = np.zeros((depth, width), dtype=np.int64)
-        partial: dict[str, int] = {}
-        for pdf in batches:
-            signed = pdf.assign(p=pdf["line_total"].clip(lower=0), n=(-pdf["line_total"]).clip(lower=0))
-            per_name = signed.groupby("name", sort=False)[["p", "n"]].sum()
-            names = per_name.index.to_series()
-            cells = _cells(names, depth, width)
-            for r in range(depth):
-                np.add.at(pos[r], cells[r], per_name["p"].to_numpy())
-                np.add.at(neg[r], cells[r], per_name["n"].to_numpy())
-            for name, p, n in zip(names, per_name["p"], per_name["n"]):
-                partial[name] = partial.get(name, 0) + int(p) + int(n)
-            if len(partial) > 4 * candidates:
-                keep = sorted(partial.items(), key=lambda kv: -kv[1])[: 2 * candidates]
-                partial = dict(keep)
-        rows, cols = np.nonzero((pos != 0) | (neg != 0))
-        yield pd.DataFrame({
-            "kind": "cell", "row": rows.astype("int32"), "cell": cols.astype("int32"),
-            "pos": pos[rows, cols], "neg": neg[rows, cols], "name": None,
-        })
-        top = pd.Series([n for n, _ in sorted(partial.items(), key=lambda kv: -kv[1])[:candidates]], dtype=object)
-        probe = _cells(top, depth, width)
-        yield pd.DataFrame({
-            "kind": "probe",
-            "row": np.repeat(np.arange(depth, dtype=np.int32), len(top)),
-            "cell": probe.reshape(-1).astype("int32"),
-            "pos": np.zeros(depth * len(top), dtype=np.int64),
-            "neg": np.zeros(depth * len(top), dtype=np.int64),
-            "name": np.tile(top.to_numpy(), depth),
-        })
+        sums = {"earned": pd.Series(dtype="int64"), "refunded": pd.Series(dtype="int64")}
+        for items in batches:
+            signed = {"earned": items["line_total"].clip(lower=0), "refunded": (-items["line_total"]).clip(lower=0)}
+            for side, amounts in signed.items():
+                new = amounts.groupby(items["name"]).sum()
+                sums[side] = sums[side].add(new, fill_value=0).astype("int64")
+                if len(sums[side]) > 4 * counters:
+                    sums[side] = kept(sums[side], counters)
+        for side, sign in (("earned", 1), ("refunded", -1)):
+            last = kept(sums[side], counters)
+            yield pd.DataFrame({"name": last.index.astype(object), "amount": sign * last.to_numpy(dtype="int64")})
 
     return run
 
 
-def heavy_hitters(lines: DataFrame, k: int, *, depth: int = 5, width: int = 1 << 14,
-                  candidates: int = 2000) -> DataFrame:
+def heavy_hitters(lines: DataFrame, k: int, *, counters: int = COUNTERS) -> DataFrame:
     """``(rank, name, est_total)`` for the ``k`` names with the largest
     estimated revenue, from line items ``(name, line_total)``."""
-    summary = lines.select("name", "line_total").mapInPandas(
-        _summarize(depth, width, candidates), SUMMARY_SCHEMA
-    ).checkpoint()
-    table = summary.where("kind = 'cell'").groupBy("row", "cell").agg(
-        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
-    )
-    probes = summary.where("kind = 'probe'").select("name", "row", "cell").distinct()
-    estimates = (
-        probes.join(table, ["row", "cell"], "left")
-        .groupBy("name")
-        .agg((F.min(F.coalesce("pos", F.lit(0))) - F.min(F.coalesce("neg", F.lit(0)))).alias("est_total"))
-    )
-    top = estimates.orderBy(F.col("est_total").desc(), F.col("name").asc()).limit(k)
-    w = Window.orderBy(F.col("est_total").desc(), F.col("name").asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "name",
-                      F.col("est_total").cast("long").alias("est_total"))
+    bounds = lines.select("name", "line_total").mapInPandas(_summary(counters), "name STRING, amount BIGINT")
+    estimates = bounds.groupBy("name").agg(F.sum("amount").alias("est_total"))
+    top = estimates.orderBy(F.col("est_total").desc(), "name").limit(k)
+    rank = F.row_number().over(Window.orderBy(F.col("est_total").desc(), "name"))
+    return top.select(rank.alias("rank"), "name", "est_total")
