@@ -252,13 +252,30 @@ def buyer_counts_from_captures(spark: SparkSession, folder: str) -> DataFrame:
 # Sinks ------------------------------------------------------------------------
 
 
-def index_price_updates(spark: SparkSession, folder: str, **index_options) -> None:
-    """Index one ``{price, date}`` document per running revenue update into
-    the ``total-price`` index (bulk requests of 10, ids from seq and pos)."""
-    from tillflow.sinks.search_index import write_search_index
+def index_bulk_batching(spark: SparkSession, folder: str, per_request: int = 10) -> DataFrame:
+    """The bulk requests that bring one ``{price, date}`` document per running
+    revenue update into the ``total-price`` index: ``(actions, body)``."""
+    from tillflow.sinks.search_index import bulk_requests
 
     docs = feed_plans.price_documents(feed_plans.revenue_with_clock(_feed(spark, folder, ("seq", "ts", "value"))))
-    write_search_index(docs, **index_options)
+    return bulk_requests(docs, ["price", "date"], bulk_flush_max_actions=per_request)
+
+
+def index_price_updates(spark: SparkSession, folder: str, **index_options) -> DataFrame:
+    """Index one ``{price, date}`` document per running revenue update.
+
+    With options of the index (its ``url`` above all) the documents are sent
+    there; otherwise the bulk requests are written to files, ready to be sent.
+    Returns the documents of the requests, as the index holds them."""
+    from tillflow.sinks.search_index import documents_in, write_search_index
+
+    if index_options:
+        docs = feed_plans.price_documents(feed_plans.revenue_with_clock(_feed(spark, folder, ("seq", "ts", "value"))))
+        write_search_index(docs, **index_options)
+        return docs.select("seq", "pos", "price", "date")
+    path = f"{run_folder(spark, 'index_price_updates')}/requests"
+    index_bulk_batching(spark, folder).write.parquet(path)
+    return documents_in(spark.read.parquet(path))
 
 
 # Extension points -----------------------------------------------------------
@@ -390,15 +407,47 @@ def feed_job_end_to_end(spark: SparkSession, folder: str, **index_options) -> Da
 
     run = run_folder(spark, "feed_job_end_to_end")
     totals = whole_job_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint",
-                              index_options=index_options or None)
+                              index_options=index_options or None, write_documents=not index_options)
     return labelled_updates(totals.all_updates())
 
 
-def stream_index_price_updates(spark: SparkSession, folder: str, **index_options) -> None:
+def stream_index_price_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk requests for the updates of the feed read as a stream; returns the
+    documents that the index then holds."""
+    from tillflow.sinks.search_index import documents_in
     from tillflow.streaming.jobs import price_index_stream
 
     run = run_folder(spark, "stream_index_price_updates")
-    price_index_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint", index_options)
+    price_index_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint")
+    return documents_in(spark.read.parquet(f"{run}/out/requests"))
+
+
+def _captured(spark: SparkSession, folder: str) -> DataFrame:
+    from tillflow.plans.pipeline import captured_responses
+
+    use_utc(spark)
+    return captured_responses(read_table(spark, folder, "feed_endpoints"), read_table(spark, folder, "feed_responses"),
+                              read_chunks(spark, folder))
+
+
+def live_http_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land what the readers of the valid feeds received, piece by piece, as
+    records: ``(seq, body_id, doc_no, ts, endpoint_id, value, complete)``."""
+    from tillflow.streaming.jobs import landing_stream
+    from tillflow.streaming.replay import replay_stream
+
+    run = run_folder(spark, "live_http_ingest")
+    pieces = replay_stream(_captured(spark, folder), f"{run}/replay", order="received_at")
+    landing_stream(pieces, f"{run}/landing", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/landing")
+
+
+def backfill_then_live(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the stored feed, then the captured responses, with one state:
+    every update ``(branch, seq, pos, label, value)``."""
+    from tillflow.plans.pipeline import backfill_then_captured
+
+    return backfill_then_captured(_feed(spark, folder, feed_plans.FEED), _captured(spark, folder), run_folder(spark, "backfill_then_live"))
 
 
 def stream_hourly_shop_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,12 +462,9 @@ def always_on_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     """The job as it runs on live feeds, over the captured responses: it takes
     pieces as they arrive, is stopped and started again on the way, and gives
     the last value and the number of updates of every key."""
-    from tillflow.plans.pipeline import captured_responses, run_captured_responses
+    from tillflow.plans.pipeline import run_captured_responses
 
-    use_utc(spark)
-    received = captured_responses(read_table(spark, folder, "feed_endpoints"), read_table(spark, folder, "feed_responses"),
-                                  read_chunks(spark, folder))
-    return run_captured_responses(received, run_folder(spark, "always_on_feed_job"))
+    return run_captured_responses(_captured(spark, folder), run_folder(spark, "always_on_feed_job"))
 
 
 def generate_transaction_stream(spark: SparkSession, folder: str, seed: int = DEMO_SEED) -> DataFrame:

@@ -151,5 +151,5 @@ def console_updates(feed: DataFrame, out_folder: str, *, buckets: Buckets | None
     path = table_path(out_folder, "console_lines")
     update_lines(feed, buckets=buckets).write.mode("errorifexists").parquet(path)
     lines = feed.sparkSession.read.parquet(path)
-    print_lines(lines.orderBy("branch", "seq", "pos"), "line")
+    print_lines(lines.sortWithinPartitions("branch", "seq", "pos"), "line")
     return lines

@@ -19,7 +19,7 @@ from tillflow.sources.http import read_http_stream
 from tillflow.streaming.framing import PIECE_COLUMNS, response_markers
 from tillflow.streaming.jobs import landed_records, start_whole_job, whole_job_stream
 from tillflow.streaming.state import RunningTotals, labelled_updates
-from tillflow.streaming.replay import files_per_range, publish_ranges, run_to_end, stage_ranges
+from tillflow.streaming.replay import files_per_range, publish_ranges, replay_stream, run_to_end, stage_ranges
 
 FEED_SCHEMA = "seq BIGINT, ts TIMESTAMP, endpoint_id BIGINT, value STRING"
 
@@ -40,7 +40,7 @@ def land_live(spark: SparkSession, endpoints: list[dict], landing: str, checkpoi
     run_to_end(stream.writeStream.format("parquet").option("path", landing), checkpoint)
 
 
-def backfill(feed: DataFrame, folder: str, batches: int) -> tuple[str, int]:
+def backfill(feed: DataFrame, folder: str, batches: int | None = None) -> tuple[str, int]:
     """Publish a stored landing table into ``folder/landing`` in seq order;
     returns the folder and the number of files per published range."""
     spark = feed.sparkSession
@@ -66,7 +66,7 @@ def run_job(spark: SparkSession, landing: str, folder: str, files: int | None =
                      print_to_console=False)
 
 
-def backfill_then_live(feed: DataFrame, endpoints: list[dict], folder: str, *, batches: int = 8,
+def backfill_then_live(feed: DataFrame, endpoints: list[dict], folder: str, *, batches: int | None = None,
                        **live_options) -> DataFrame:
     """Replay the stored feed through the job, then land one live round and
     continue with the same checkpointed state; returns all updates."""
@@ -96,6 +96,21 @@ def captured_responses(endpoints: DataFrame, responses: DataFrame, chunks: DataF
     return pieces.unionByName(response_markers(responses)).join(valid, "endpoint_id", "left_semi").select(*PIECE_COLUMNS)
 
 
+def backfill_then_captured(feed: DataFrame, received: DataFrame, folder: str) -> DataFrame:
+    """Replay the stored feed through the job, then land captured responses
+    behind it and continue with the same checkpointed state; returns all
+    updates."""
+    spark = feed.sparkSession
+    landing, files = backfill(feed.select("seq", "ts", "endpoint_id", "value"), folder)
+    run_job(spark, landing, folder, files)
+    behind = (feed.agg(F.max("seq")).first()[0] or 0) + 1
+    pieces = replay_stream(received, f"{folder}/received", order="received_at")
+    live = landed_records(pieces).select((F.col("seq") + behind).alias("seq"), "ts", "endpoint_id", "value")
+    run_to_end(live.writeStream.format("parquet").option("path", landing), f"{folder}/live_checkpoint")
+    run_job(spark, landing, folder)
+    return labelled_updates(RunningTotals(spark, f"{folder}/out").all_updates())
+
+
 class LiveJob:
     """The whole job on a folder into which response pieces are landed.
 

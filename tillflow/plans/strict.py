@@ -45,5 +45,5 @@ def run_strict(feed: DataFrame) -> DataFrame:
         except PySparkException as e:
             text = str(e)
             start = text.find("unreadable")
-            rows.append((branch, True, text[start:start + 300] if start >= 0 else text[:300]))
+            rows.append((branch, True, text[max(0, start):]))
     return spark.createDataFrame(rows, "branch STRING, stopped BOOLEAN, message STRING")

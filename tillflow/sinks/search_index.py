@@ -21,7 +21,9 @@ import json
 import urllib.error
 import urllib.request
 
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, DataSourceWriter, WriterCommitMessage
 
 DEFAULT_INDEX = "total-price"
@@ -87,37 +89,65 @@ def prepare_index(opts: _Options) -> None:
             raise RuntimeError(f"creating index {opts.index} failed: {status} {body[:300]!r}")
 
 
+def bulk_bodies(opts: _Options, rows, doc_columns: list[str]):
+    """Bodies of bulk requests for ``rows``, with the number of documents in
+    each: at most ``bulk_flush_max_actions``, and fewer only at the end."""
+    lines: list[str] = []
+    for row in rows:
+        action = {"_index": opts.index, "_id": _doc_id(opts, row)}
+        if opts.doc_type:
+            action["_type"] = opts.doc_type
+        lines.append(json.dumps({"index": action}))
+        lines.append(json.dumps({c: row[c] for c in doc_columns}, ensure_ascii=False))
+        if len(lines) // 2 >= opts.bulk:
+            yield len(lines) // 2, "\n".join(lines) + "\n"
+            lines = []
+    if lines:
+        yield len(lines) // 2, "\n".join(lines) + "\n"
+
+
 def write_partition(opts: _Options, rows, doc_columns: list[str]) -> int:
     """Bulk-index ``rows``; returns the number of documents sent."""
     send = load_transport(opts.transport)
     headers = {"Content-Type": "application/x-ndjson"}
-    pending: list[str] = []
     sent = 0
-
-    def flush():
-        nonlocal pending
-        if not pending:
-            return
-        status, body = send("POST", f"{opts.url}/_bulk", ("\n".join(pending) + "\n").encode(), headers)
+    for n, text in bulk_bodies(opts, rows, doc_columns):
+        status, body = send("POST", f"{opts.url}/_bulk", text.encode(), headers)
         reply = json.loads(body or b"{}")
         if status >= 300 or reply.get("errors"):
             bad = [i for i in reply.get("items", []) if next(iter(i.values())).get("status", 500) >= 300]
             raise RuntimeError(f"bulk request failed ({status}): {json.dumps(bad[:3])[:500]}")
-        pending = []
-
-    for row in rows:
-        action = {"_index": opts.index, "_id": _doc_id(opts, row)}
-        if opts.doc_type:
-            action["_type"] = opts.doc_type
-        pending.append(json.dumps({"index": action}))
-        pending.append(json.dumps({c: row[c] for c in doc_columns}, ensure_ascii=False))
-        sent += 1
-        if len(pending) // 2 >= opts.bulk:
-            flush()
-    flush()
+        sent += n
     return sent
 
 
+def bulk_requests(docs: DataFrame, doc_columns: list[str], **options) -> DataFrame:
+    """The bulk requests for ``docs`` as rows ``(actions, body)``, for an index
+    that is loaded from files instead of directly."""
+    opts = _Options({"url": "", **options})
+
+    def run(batches):
+        rows = (row for pdf in batches for row in pdf.to_dict("records"))
+        for n, text in bulk_bodies(opts, rows, doc_columns):
+            yield pd.DataFrame({"actions": [n], "body": [text]})
+
+    return docs.mapInPandas(run, "actions INT, body STRING")
+
+
+def documents_in(requests: DataFrame) -> DataFrame:
+    """The price documents in bulk requests, as an index would hold them:
+    ``(seq, pos, price, date)``."""
+    lines = F.split("body", "\n")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("actions") - 1), lambda k: F.struct(F.get(lines, 2 * k).alias("action"), F.get(lines, 2 * k + 1).alias("doc")))
+    one = requests.select(F.explode(pairs).alias("p"))
+    number = r"-(-?\d+)-(\d+)$"
+    doc_id = F.get_json_object("p.action", "$.index._id")
+    return one.select(
+        F.regexp_extract(doc_id, number, 1).cast("long").alias("seq"), F.regexp_extract(doc_id, number, 2).cast("int").alias("pos"),
+        F.get_json_object("p.doc", "$.price").alias("price"), F.get_json_object("p.doc", "$.date").alias("date"),
+    )
+
+
 class _Commit(WriterCommitMessage):
     def __init__(self, count: int):
         self.count = count

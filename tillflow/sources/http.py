@@ -210,7 +210,7 @@ class HttpFeedReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.endpoints = [check_endpoint(e) for e in json.loads(options["endpoints"])]
         self.max_records = int(options["max_records"]) if "max_records" in options else math.inf
-        self.max_duration_ms = int(options.get("max_duration_ms", 10000))
+        self.max_duration_ms = int(options.get("max_duration_ms", 0))
         self.transport = options.get("transport")
         if self.max_records < 1:
             raise ValueError("max_records must be 1 or more")

@@ -160,16 +160,20 @@ def whole_job_stream(stream: DataFrame, out: str, checkpoint: str, **options) ->
     return RunningTotals(stream.sparkSession, out)
 
 
-def price_index_stream(stream: DataFrame, out: str, checkpoint: str, index_options: dict) -> None:
+def price_index_stream(stream: DataFrame, out: str, checkpoint: str, index_options: dict | None = None) -> None:
     """Index running revenue updates from the stream; document ids depend on
-    seq and pos only, so a micro-batch written twice replaces its documents."""
+    seq and pos only, so a micro-batch written twice replaces its documents.
+    Without ``index_options`` the bulk requests go to ``out/requests``."""
     totals = RunningTotals(stream.sparkSession, out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        from tillflow.sinks.search_index import write_search_index
+        from tillflow.sinks.search_index import bulk_requests, write_search_index
 
-        updates = totals.add(batch, batch_id, price_rows)
-        write_search_index(price_documents(revenue_updates(updates)), **index_options)
+        docs = price_documents(revenue_updates(totals.add(batch, batch_id, price_rows)))
+        if index_options:
+            write_search_index(docs, **index_options)
+        else:
+            _write_batch(bulk_requests(docs, ["price", "date"]), f"{out}/requests", batch_id)
 
     run_to_end(stream.writeStream.foreachBatch(sink), checkpoint)
 
