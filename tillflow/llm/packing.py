@@ -182,6 +182,8 @@ def _packed(held: list[tuple[int, np.ndarray]], capacity: int, first_sequence: i
             rest.append((i, full, len(ids) - full))
     packed = pack(np.array([n for _, _, n in rest], dtype=np.int64), capacity)
     sequences = whole + [[(rest[i][0], rest[i][1] + start, n) for i, start, n in b] for b in packed]
+    # Long documents would come first otherwise.
+    sequences = [sequences[k] for k in np.random.default_rng(GROUP_SEED).permutation(len(sequences))]
     rows = [
         (held[i][0], start, n, len(held[i][1]), first_sequence + k, at, held[i][1][start : start + n].tobytes())
         for k, pieces in enumerate(sequences)
@@ -193,7 +195,7 @@ def _packed(held: list[tuple[int, np.ndarray]], capacity: int, first_sequence: i
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names), len(sequences)
 
 
-def packed_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
+def packed_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, order: list[str] | None = None) -> DataFrame:
     """Pack whole documents into sequences of at most ``capacity`` tokens.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Every
@@ -202,6 +204,10 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
     sequence_id, offset, ids).  ``start`` counts the document's tokens before
     the piece, ``offset`` the sequence's; ``ids`` are little-endian 32-bit
     integers.  Rows that repeat a doc_id are documents of their own.
+
+    Groups are random by default.  With ``order``, columns that put ``docs``
+    into a random order already, neighbours make a group and ``sequence_id``
+    grows along that order.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,9 +224,14 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
         if held:
             yield _packed(held, capacity, sequence)[0]
 
-    # Dealing by a hash makes the groups random; each task packs its documents
-    # in groups as they come.
-    dealt = docs.select("doc_id", "text").repartition(F.xxhash64("doc_id", F.lit(GROUP_SEED)))
-    return dealt.mapInArrow(
+    # Dealing by a hash makes the groups random.  Each task packs its documents
+    # in groups as they come, so they are sorted: a task that runs again has to
+    # pack the same groups.
+    tie = F.xxhash64("text")
+    if order:
+        dealt = docs.repartitionByRange(*order).sortWithinPartitions(*order, "doc_id", tie)
+    else:
+        dealt = docs.repartition(F.xxhash64("doc_id", F.lit(GROUP_SEED))).sortWithinPartitions("doc_id", tie)
+    return dealt.select("doc_id", "text").mapInArrow(
         run, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
     )
