@@ -44,6 +44,37 @@ def test_windows_tell_the_conversations_they_were_made_of(spark):
     assert all(r.formatted.startswith("<|role|>system<|text|>") for r in windows.collect())
 
 
+def test_windows_keep_to_the_budget(spark):
+    """Made-up conversations whose system turn stands anywhere."""
+    rng = random.Random(9)
+    rows = []
+    for c in range(40):
+        n = rng.randrange(1, 25)
+        system = rng.randrange(-3, n)
+        rows += [(c, t, "system" if t == system else rng.choice(["user", "assistant"]), " ".join(["w"] * rng.choice([1, 5, 20, 60, 150]))) for t in range(n)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    systems = {c: text for c, _, role, text in rows if role == "system"}
+    several = 0
+    for r in chat.chat_windows(df, budget=200, history=40).collect():
+        turns = [t.split("<|role|>")[1].split("<|text|>") for t in r.formatted.split("<|end|>")[:-1]]
+        if r.conv_id in systems:
+            assert turns[0] == ["system", systems[r.conv_id]]
+        if len(turns) > 1 + (r.conv_id in systems):
+            several += 1
+            assert sum(len(text.split()) for _, text in turns) <= 200
+    assert several > 40
+
+
+def test_packed_sequences_follow_a_given_order(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_TOKENS", 3000)
+    docs = spark.createDataFrame([(i, "word " * (1 + i % 90), 5000 - i) for i in range(1000)], "doc_id long, text string, place int")
+    packed = packing.packed_sequences(docs, jobs.tokenizer_file(), 256, order=["place"]).orderBy("sequence_id", "offset").collect()
+    places = [5000 - r.doc_id for r in packed]
+    # Only neighbours of one group may change places.
+    assert max(max(places[: k + 1]) - p for k, p in enumerate(places)) < 200
+    assert sum(r.length for r in packed) == sum(2 + i % 90 for i in range(1000))
+
+
 def test_sources_keep_to_their_weights():
     blocks, weights = {"a": 900, "b": 300, "c": 10, None: 35}, {"a": 5.0, "b": 3.0, "c": 1.0, None: 0.7}
     plan = mixing.phases(blocks, weights)

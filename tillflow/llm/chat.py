@@ -4,11 +4,13 @@ A turn is written as ``<|role|>user<|text|>Hello<|end|>``.  Control strings
 inside roles and texts, also those of other common templates, get a backslash
 after their first character, and lose it again when read back.
 
-Turn tokens are summed along each conversation.  A window takes the turns that
-lie in one stretch of ``budget`` tokens; a turn across the border of two
-stretches is a window of its own, so a window of several turns never exceeds
-the budget and no turn is cut.  Every window opens with the conversation's
-system turn and with the last turns before it, up to ``history`` tokens.  Only
+Turn tokens are summed along each conversation.  Every window opens with the
+conversation's system turn, wherever that stood, and with the last turns before
+the window, up to ``history`` tokens.  What they leave of the budget is the
+length of a stretch: a window takes the turns that lie in one stretch, and a
+turn across the border of two is a window of its own.  So no turn is cut, and
+no window exceeds the budget, unless the system turn and a single turn are too
+long together; such a window has no history.  Only
 assistant texts that are new in a window count for the loss, so each counts
 once.  Everything runs on native DataFrame functions.
 """
@@ -54,25 +56,26 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
         .withColumn("at", F.row_number().over(along))
         .withColumn("tokens", F.greatest(F.regexp_count("text", F.lit(_TOKEN)), F.lit(1)))
     )
-    along = W.partitionBy("conv_id").orderBy("at")
+    along, whole = W.partitionBy("conv_id").orderBy("at"), W.partitionBy("conv_id")
     head = F.concat(F.lit(ROLE), escape(F.col("role")), F.lit(TEXT))
     body = escape(F.col("text"))
     rows = (
         rows.withColumn("upto", F.sum("tokens").over(along))
-        .withColumn("stretch", F.struct(F.expr(f"(upto - tokens) div {budget}").alias("a"), F.expr(f"(upto - 1) div {budget}").alias("b")))
+        .withColumn("system_tokens", F.coalesce(F.min(F.when(F.col("role") == "system", F.struct("at", "tokens"))).over(whole)["tokens"], F.lit(0)))
+        .withColumn("history", F.expr(f"least({history}, greatest(0, ({budget} - system_tokens) div 2))"))
+        .withColumn("room", F.expr(f"greatest(1, {budget} - system_tokens - history)"))
+        .withColumn("stretch", F.struct(F.expr("(upto - tokens) div room").alias("a"), F.expr("(upto - 1) div room").alias("b")))
         .withColumn("opens", F.coalesce(F.col("stretch") != F.lag("stretch").over(along), F.lit(True)))
         .withColumn("window", F.sum(F.col("opens").cast("int")).over(along))
         .withColumn("turn_text", F.concat(head, body, F.lit(END)))
         .withColumn("skip", F.length(head))
         .withColumn("length", F.length(body))
-        .withColumn("system", F.first(F.when(F.col("role") == "system", F.struct("at", "turn_text"))).over(along))
+        .withColumn("system", F.min(F.when(F.col("role") == "system", F.struct("at", "turn_text"))).over(whole))
     )
     # The turns at a window's end come again in the next window, if there is one.
-    whole = W.partitionBy("conv_id", "window")
-    rows = rows.withColumn("left", F.max("upto").over(whole) - F.col("upto") + F.col("tokens")).withColumn(
-        "last", F.max("window").over(W.partitionBy("conv_id"))
-    )
-    again = F.expr(f"left <= {history} AND home < last")
+    rows = rows.withColumn("left", F.max("upto").over(W.partitionBy("conv_id", "window")) - F.col("upto") + F.col("tokens"))
+    rows = rows.withColumn("next_tokens", F.sum("tokens").over(whole.orderBy("window").rangeBetween(1, 1)))
+    again = F.expr("left <= history AND next_tokens <= room")
     places = F.when(again, F.array("home", F.col("home") + 1)).otherwise(F.array("home"))
     shown = rows.withColumnRenamed("window", "home").withColumn("window", F.explode(places)).withColumn("fresh", F.expr("window = home"))
     return _assembled(shown)
@@ -81,10 +84,8 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
 def _assembled(shown: DataFrame) -> DataFrame:
     part = F.struct("at", "turn_text", "fresh", (F.col("fresh") & (F.col("role") == "assistant")).alias("loss"), "skip", "length")
     windows = shown.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(part)).alias("parts"), F.min("system").alias("system"))
-    # The system turn leads, unless the window has it anyway.
-    windows = windows.withColumn(
-        "lead", F.when(F.col("system").isNotNull() & ~F.exists("parts", lambda p: p["at"] == F.col("system.at")), F.col("system.turn_text"))
-    )
+    # The system turn leads, unless the window begins with it anyway.
+    windows = windows.withColumn("lead", F.when(F.col("system.at") != F.get("parts", F.lit(0))["at"], F.col("system.turn_text")))
     start = F.struct(F.length(F.coalesce("lead", F.lit(""))).alias("offset"), F.expr("CAST(array() AS array<struct<start: int, length: int>>)").alias("spans"))
 
     def step(done, p):
