@@ -42,27 +42,32 @@ def directory(counts: dict[int, int], bits: int, capacity: int) -> list[tuple[in
     return cells
 
 
-def build_index(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """The saved index: (bucket, key, chain, text_sha256, keep_id, group_size).
-
-    One row per distinct text; ``chain`` counts the texts of one key.
-    """
+def _placed(docs: DataFrame, capacity: int) -> DataFrame:
+    """Texts with their key and the bucket that the directory names for it:
+    (bucket, key, doc_id, text)."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
-    # Grouping by the text itself compares the bytes, and folds the copies of
-    # a text before they are shuffled.
-    entries = texts.groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    entries = saved(entries.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "exact-entries")
-    total = entries.count()
+    total = texts.agg(F.approx_count_distinct("key")).first()[0]
     bits = min(MOST_BITS, max(0, (total // capacity).bit_length() + 2))
     # The top bits, unsigned, so that a cell is a range of keys.
     cell = F.shiftrightunsigned("key", 64 - bits).cast("int") if bits else F.lit(0)
-    entries = entries.withColumn("cell", cell)
-    counts = {r["cell"]: r["count"] for r in entries.groupBy("cell").count().collect()}
+    texts = texts.withColumn("cell", cell)
+    counts = {r["cell"]: r["n"] for r in texts.groupBy("cell").agg(F.approx_count_distinct("key").alias("n")).collect()}
     buckets = docs.sparkSession.createDataFrame(directory(counts, bits, capacity), "cell int, bucket int")
-    chained = entries.join(buckets, "cell").selectExpr(
-        "bucket", "key", "row_number() OVER (PARTITION BY key ORDER BY text_sha256) AS chain", "text_sha256", "keep_id", "group_size"
-    )
-    owned = chained.repartitionByRange("bucket").sortWithinPartitions("bucket", "key", "chain")
+    return texts.join(buckets, "cell").select("bucket", "key", "doc_id", "text")
+
+
+def build_index(placed: DataFrame) -> DataFrame:
+    """The saved index: (bucket, key, chain, text_sha256, keep_id, group_size).
+
+    One row per distinct text.  Texts meet in the bucket of their key, where
+    their bytes are compared; ``chain`` counts the different ones of a key.
+    """
+    # Copies of a text are folded before they are shuffled.
+    entries = placed.groupBy("bucket", "key", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    entries = saved(entries.select("bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "exact-entries")
+    chain = "row_number() OVER (PARTITION BY bucket, key ORDER BY text_sha256) AS chain"
+    chained = entries.selectExpr("bucket", "key", chain, "text_sha256", "keep_id", "group_size")
+    owned = chained.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key", "chain")
     return saved(owned, "exact-index")
 
 
@@ -76,9 +81,10 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFra
     A null doc_id is never the one that stays, unless its group has no other;
     ``keep_id`` is then null and ``kept`` true.
     """
-    index = build_index(docs, capacity)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    probes = texts.select("doc_id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("text_sha256"))
-    return probes.join(index, ["key", "text_sha256"]).select(
+    placed = _placed(docs, capacity)
+    index = build_index(placed)
+    # Every document looks its text up in the chain of its key and bucket.
+    probes = placed.select("doc_id", "bucket", "key", F.sha2("text", 256).alias("text_sha256"))
+    return probes.join(index, ["bucket", "key", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256"
     )
