@@ -16,6 +16,18 @@ from tillflow.llm.labelled import CUT
 from tillflow.llm.tables import corpus_table, saved
 
 
+def _narrow(docs: DataFrame, *columns: str) -> DataFrame:
+    """Some columns, and the others in one named ``document``, so that none of
+    these gets in an operator's way."""
+    others = [F.col(c) for c in docs.columns if c not in columns]
+    return docs.select(*(c for c in docs.columns if c in columns), F.struct(F.lit(0).alias(""), *others).alias("document"))
+
+
+def _widened(narrow: DataFrame, columns: list[str]) -> DataFrame:
+    """Undo ``_narrow``."""
+    return narrow.select(*(F.col(c) if c in narrow.columns else F.col("document")[c].alias(c) for c in columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the toxicity score does not reject."""
     labels = corpus_table(spark, folder, "labels")
@@ -25,7 +37,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep each line only in the first document that has it."""
-    return lines.without_repeated_lines(docs)
+    return _widened(lines.without_repeated_lines(_narrow(docs, "doc_id", "text", "n_chars")), docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,12 +48,14 @@ def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Order the documents so that every stretch mixes the sources."""
-    return mixing.in_mixed_order(mixing.mix_sources(docs))
+    return _widened(mixing.in_mixed_order(mixing.mix_sources(_narrow(docs, "doc_id", "source"))), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
-    return packing.packed_sequences(docs, tokenizer_file())
+    """Pack the documents' tokens into training sequences, in the order in which
+    the documents are stored."""
+    stored = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return packing.packed_sequences(stored, tokenizer_file(), order=["file", "row"])
 
 
 STAGES = [
