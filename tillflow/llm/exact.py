@@ -53,7 +53,8 @@ def _placed(docs: DataFrame, capacity: int) -> DataFrame:
     texts = texts.withColumn("cell", cell)
     counts = {r["cell"]: r["n"] for r in texts.groupBy("cell").agg(F.approx_count_distinct("key").alias("n")).collect()}
     buckets = docs.sparkSession.createDataFrame(directory(counts, bits, capacity), "cell int, bucket int")
-    return texts.join(buckets, "cell").select("bucket", "key", "doc_id", "text")
+    # A few cells for each BUCKET_ENTRIES texts; so the texts stay where they are.
+    return texts.join(F.broadcast(buckets), "cell").select("bucket", "key", "doc_id", "text")
 
 
 def build_index(placed: DataFrame) -> DataFrame:
