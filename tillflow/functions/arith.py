@@ -23,6 +23,14 @@ def line_total(amount: Column, price: Column) -> Column:
     return amount.cast("long") * price.cast("long")
 
 
+def items_total(items: Column) -> Column:
+    """Sum of the line totals of a record's checked items; 0 without any."""
+    return F.aggregate(
+        items, F.lit(0).cast("long"),
+        lambda total, x: total + line_total(x.getField("amount"), x.getField("price_per_unit")),
+    )
+
+
 def pair_text(label: Column, value: Column) -> Column:
     """The console form ``(label,value)`` with the label printed as is."""
     return F.concat(F.lit("("), label, F.lit(","), value.cast("string"), F.lit(")"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 from tillflow.operators import latest, parse, running
-from tillflow.plans import captures, restart
+from tillflow.plans import captures, outages, reports, restart
 from tillflow.plans import endpoints as endpoint_plans
 from tillflow.plans import feed as feed_plans
 from tillflow.plans import orders as order_plans
@@ -124,6 +124,21 @@ def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return feed_plans.basket_size_distribution(_feed(spark, folder))
 
 
+def daily_closing_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's sales and total at the end of every day."""
+    return reports.daily_closing_revenue(_feed(spark, folder, ("seq", "ts", "value")))
+
+
+def resent_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per product that comes from transactions read again."""
+    return reports.resent_revenue(_feed(spark, folder))
+
+
+def spending_by_buyer_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending by sex, education and wealth of the buyers, with subtotals."""
+    return reports.spending_by_buyer_group(_feed(spark, folder))
+
+
 def price_documents(spark: SparkSession, folder: str) -> DataFrame:
     return feed_plans.price_documents(feed_plans.revenue_with_clock(_feed(spark, folder, ("seq", "ts", "value"))))
 
@@ -192,6 +207,12 @@ def validate_feed_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select("endpoint_id", "valid", "read_timeout_ms", "error")
 
 
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """When each feed was down, and whether its retries ran out."""
+    use_utc(spark)
+    return outages.feed_outages(read_table(spark, folder, "feed_responses"), read_table(spark, folder, "feed_endpoints"))
+
+
 # Demo feed ----------------------------------------------------------------
 
 
@@ -458,6 +479,23 @@ def stream_hourly_shop_sales(spark: SparkSession, folder: str) -> DataFrame:
     return shop_sales_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint").latest()
 
 
+def refresh_master_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The register of products, producers, shops and cashiers after the feed
+    was read as a stream."""
+    from tillflow.streaming.register import register_stream
+
+    run = run_folder(spark, "refresh_master_data")
+    return register_stream(_replayed_feed(spark, folder, run), f"{run}/out", f"{run}/checkpoint").publish(f"{run}/table")
+
+
+def catch_up_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Work off the captured responses in steps of bounded size."""
+    from tillflow.streaming.backlog import catch_up
+
+    use_utc(spark)
+    return catch_up(read_chunks(spark, folder), run_folder(spark, "catch_up_backlog"))
+
+
 def always_on_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     """The job as it runs on live feeds, over the captured responses: it takes
     pieces as they arrive, is stopped and started again on the way, and gives

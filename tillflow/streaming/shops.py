@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.arith import line_total
+from tillflow.functions.arith import items_total
 from tillflow.functions.json_checks import variant_int64
 from tillflow.operators.parse import price_columns, with_document
 from tillflow.streaming.replay import run_to_end
@@ -26,12 +26,8 @@ def record_sales(records: DataFrame) -> DataFrame:
     p = with_document(records.select("seq", "ts", "value"))
     price = price_columns(F.col("value"), F.col("_p"))
     shop = variant_int64(F.try_variant_get(F.col("_p.doc"), "$.shop.ID", "variant"))
-    revenue = F.aggregate(
-        price["items"], F.lit(0).cast("long"),
-        lambda total, x: total + line_total(x.getField("amount"), x.getField("price_per_unit")),
-    )
     sales = F.struct(shop.alias("shop_id"), F.lit(1).cast("long").alias("transactions"),
-                     F.size(price["items"]).cast("long").alias("items"), revenue.alias("revenue"))
+                     F.size(price["items"]).cast("long").alias("items"), items_total(price["items"]).alias("revenue"))
     return p.select("seq", F.date_trunc("hour", "ts").alias("hour"), F.when(price["valid"], sales).alias("s")).select("seq", "hour", "s.*")
 
 
