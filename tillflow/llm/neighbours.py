@@ -15,6 +15,9 @@ Lists of bounded length are saturated where more vectors pass the threshold
 than fit.  They are enlarged to all members of the vector's component: these
 are compared in blocks of bounded size, which gives the exact number of links
 without writing out pairs.
+
+Equal vectors are folded into one with their number first, so copies cost
+nothing however many there are.
 """
 
 from __future__ import annotations
@@ -56,17 +59,29 @@ def _pairs(a, b, cosine) -> pa.RecordBatch:
 
 
 def unit_vectors(embeddings: DataFrame) -> DataFrame:
-    """(vec_id, unit) of the usable vectors, in double precision.
+    """(vec_id, unit) of all rows, in double precision.
 
-    Vectors that are null, empty or zero, or hold null or non-finite
-    components, are left out.
+    ``unit`` is null for vectors that are null, empty or zero, or hold null or
+    non-finite components.
     """
     wide = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
     fine = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    return wide.where(F.col("v").isNotNull() & fine).withColumn("norm", norm).where("norm > 0").select(
-        "vec_id", F.transform("v", lambda x: x / F.col("norm")).alias("unit")
-    )
+    # Adding zero makes negative zeros positive ones, which equal vectors may differ in.
+    unit = F.transform("v", lambda x: x / F.col("norm") + F.lit(0.0))
+    return wide.withColumn("norm", norm).select("vec_id", F.when(fine & (F.col("norm") > 0), unit).alias("unit"))
+
+
+def folded(rows: DataFrame) -> DataFrame:
+    """(vec_id, unit, copies): each vector once, under its smallest vec_id."""
+    return rows.where("unit IS NOT NULL AND vec_id IS NOT NULL").groupBy("unit").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
+    ).select("vec_id", "unit", "copies")
+
+
+def _fingerprint() -> list:
+    """128 bits, f and g, that tell vectors apart; null for unusable ones."""
+    return [F.when(F.col("unit").isNotNull(), F.xxhash64(F.lit(seed), "unit")).alias(name) for seed, name in enumerate("fg")]
 
 
 def joining_links(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,27 +209,28 @@ def _audit(vectors: DataFrame, linked: DataFrame, threshold: float, seed: int) -
 
 
 def count_links(vectors: DataFrame, linked: DataFrame, threshold: float) -> DataFrame:
-    """(vec_id, n_links): links of every vector inside its component."""
+    """(vec_id, near): vectors near each one in its component, itself and all
+    copies included."""
     members = vectors.join(linked, F.expr("vec_id = node"))
     blocks = linked.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = (
         members.join(blocks, "component")
         .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), F.expr("int(block > other)").alias("side"), "vec_id", "unit")
+        .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), F.expr("int(block > other)").alias("side"), "vec_id", "unit", "copies")
     )
 
     def compare(batches):
         for rows in sorted_groups(batches, ["component", "i", "j"]):
             ids, side, unit = rows["vec_id"].to_numpy(), rows["side"].to_numpy(), _matrix(rows["unit"])
             near = unit @ unit.T >= threshold
-            np.fill_diagonal(near, False)
+            np.fill_diagonal(near, True)
             if rows["i"][0] != rows["j"][0]:
                 near &= side[:, None] != side
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near.sum(axis=1).astype(np.int64))], ["vec_id", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near @ rows["copies"].to_numpy())], ["vec_id", "n"])
 
     found = dealt.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(compare, "vec_id bigint, n bigint")
-    return found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    return found.groupBy("vec_id").agg(F.sum("n").alias("near"))
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -224,9 +240,11 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> Dat
     length; other columns are ignored.  Returns one row per input row:
     (vec_id, n_links, component_id, kept).  ``component_id`` is the smallest
     vec_id reachable by links, and ``kept`` marks that vector.  Unusable
-    vectors have no links.
+    vectors, and those without vec_id, have no links.  A row that is there
+    twice counts as a copy of itself.
     """
-    vectors = checkpointed(unit_vectors(embeddings.where("vec_id IS NOT NULL")))
+    rows = checkpointed(unit_vectors(embeddings))
+    vectors = checkpointed(folded(rows))
     graph = linked = None
     for round_ in range(MOST_ROUNDS):
         seeds = range(100 * round_, 100 * round_ + ORDERS)
@@ -248,11 +266,17 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> Dat
             break
     else:
         raise RuntimeError(f"only {recall:.3f} of the links were found after {MOST_ROUNDS} rounds")
-    counts = count_links(vectors, linked, threshold)
-    named = linked.join(counts, F.expr("node = vec_id"), "left").select("node", "component", "n_links")
-    return embeddings.select("vec_id").join(named, F.expr("vec_id = node"), "left").select(
+    near = count_links(vectors, linked, threshold)
+    # Vectors without links to others still have their copies.
+    named = (
+        vectors.join(linked, F.expr("vec_id = node"), "left")
+        .join(near, "vec_id", "left")
+        .select(*_fingerprint(), (F.coalesce("near", "copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    )
+    found = rows.select("vec_id", *(F.when(F.col("vec_id").isNotNull(), f).alias(n) for n, f in zip(("f", "g"), _fingerprint())))
+    return found.join(named, ["f", "g"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"),
-        F.coalesce(F.expr("vec_id = component"), F.lit(True)).alias("kept"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+        F.coalesce(F.expr("vec_id = component_id"), F.lit(True)).alias("kept"),
     )
