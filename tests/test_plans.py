@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from tillflow.operators import latest, running
+from tillflow.operators.parse import line_items
 from tillflow.sources.tables import read_feed
 
 
@@ -39,3 +40,10 @@ def test_restart_filter_reaches_the_scan(spark, sf001):
     feed = read_feed(spark, sf001, ("seq", "value")).where(F.col("seq") > 1000)
     plan = _plan(running.running_buyer_counts(feed, buckets=64))
     assert "GreaterThan(seq,1000)" in plan
+
+
+def test_carried_columns_keep_the_shuffle_shared(spark, sf001):
+    lines = line_items(read_feed(spark, sf001, ("seq", "ts", "value")), extra=("ts",))
+    df = running.revenue_updates(lines, buckets=64, carry=("ts",))
+    df.collect()
+    assert "ReusedExchange" in _plan(df)
