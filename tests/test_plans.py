@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from tillflow.operators import latest, running
+from tillflow.operators.baskets import also_bought
 from tillflow.operators.parse import line_items
 from tillflow.sources.tables import read_feed
 
@@ -47,3 +48,8 @@ def test_carried_columns_keep_the_shuffle_shared(spark, sf001):
     df = running.revenue_updates(lines, buckets=64, carry=("ts",))
     df.collect()
     assert "ReusedExchange" in _plan(df)
+
+
+def test_baskets_are_not_parsed_again_for_their_size(spark, sf001):
+    plan = _plan(also_bought(read_feed(spark, sf001, ("seq", "value"))))
+    assert not re.search(r"Filter .*size\(", plan)

@@ -41,9 +41,11 @@ def also_bought(feed: DataFrame, partners: int = PARTNERS) -> DataFrame:
     ``together`` counts the baskets with both, ``score`` is their share of the
     baskets with either.  Ties go to the smaller name."""
     held = baskets(feed)
-    counts = held.select(F.explode("names").alias("name")).groupBy("name").agg(F.count("*").alias("n"))
+    # Plain explodes would have the optimizer filter by the size of ``names``
+    # below the shuffle, parse every text again for that, and shuffle twice.
+    counts = held.select(F.explode_outer("names").alias("name")).where("name IS NOT NULL").groupBy("name").agg(F.count("*").alias("n"))
     later = F.expr("slice(names, pos + 2, size(names))")
-    pairs = held.select("names", F.posexplode("names").alias("pos", "a")).select("a", F.explode(later).alias("b"))
+    pairs = held.select("names", F.posexplode_outer("names").alias("pos", "a")).select("a", F.explode_outer(later).alias("b")).where("b IS NOT NULL")
     together = pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
     scored = together.join(counts.toDF("a", "n_a"), "a").join(counts.toDF("b", "n_b"), "b")
     either = F.col("n_a") + F.col("n_b") - F.col("together")
