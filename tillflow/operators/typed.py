@@ -28,96 +28,83 @@ FULL_SCHEMA = (
 )
 
 
-def _get(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "variant")
+# The same record with every leaf as it was sent.  A JSON value of another
+# shape than an object or array asked for gives null.
+_ID_NAME = "STRUCT<ID: VARIANT, name: VARIANT>"
+_COORDINATES = "STRUCT<lat: VARIANT, lon: VARIANT>"
+SENT_SCHEMA = (
+    "STRUCT<products: ARRAY<STRUCT<ID: VARIANT, name: VARIANT, unit: VARIANT, amount: VARIANT, pricePerUnit: VARIANT, "
+    f"producer: {_ID_NAME}, countryOfOrigin: VARIANT, coordinates: {_COORDINATES}, categories: ARRAY<{_ID_NAME}>, "
+    f"attributes: ARRAY<{_ID_NAME}>, discounted: VARIANT>>, "
+    f"client: STRUCT<age: VARIANT, sex: VARIANT, education: VARIANT, wealth: VARIANT, coordinates: {_COORDINATES}>, "
+    f"shop: STRUCT<ID: VARIANT, name: VARIANT, coordinates: {_COORDINATES}>, "
+    "cashier: STRUCT<ID: VARIANT, name: VARIANT, surname: VARIANT>>"
+)
 
 
-def _num(v: Column, path: str, kind: str) -> Column:
+def _num(x: Column, kind: str) -> Column:
     """A number leaf: JSON numbers only (placeholder words give null)."""
-    x = _get(v, path)
-    t = F.schema_of_variant(x)
-    is_number = (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL")
-    return F.when(is_number, F.try_variant_get(x, "$", kind))
+    return F.when(F.schema_of_variant(x).isin("BIGINT", "DOUBLE") | F.schema_of_variant(x).startswith("DECIMAL"), F.try_variant_get(x, "$", kind))
 
 
-def _bool(v: Column, path: str) -> Column:
-    x = _get(v, path)
+def _bool(x: Column) -> Column:
     return F.when(F.schema_of_variant(x) == "BOOLEAN", F.try_variant_get(x, "$", "boolean"))
 
 
-def _str(v: Column, path: str) -> Column:
-    return variant_string(_get(v, path))
-
-
-def _obj(v: Column, path: str) -> Column:
-    """The variant at ``path`` when it is an object, else null."""
-    x = _get(v, path)
-    return F.when(F.schema_of_variant(x).startswith("OBJECT"), x)
-
-
 def _coords(v: Column) -> Column:
-    return F.struct(_num(v, "$.lat", "double").alias("lat"), _num(v, "$.lon", "double").alias("lon"))
+    return F.when(v.isNotNull(), F.struct(_num(v["lat"], "double").alias("lat"), _num(v["lon"], "double").alias("lon")))
 
 
-def _id_names(v: Column, path: str) -> Column:
-    arr = F.try_variant_get(v, path, "array<variant>")
-    return F.transform(
-        arr,
-        lambda e: F.when(
-            F.schema_of_variant(e).startswith("OBJECT"),
-            F.struct(_num(e, "$.ID", "bigint").alias("ID"), _str(e, "$.name").alias("name")),
-        ),
-    )
+def _id_name(v: Column) -> Column:
+    return F.when(v.isNotNull(), F.struct(_num(v["ID"], "bigint").alias("ID"), variant_string(v["name"]).alias("name")))
 
 
 def _product(e: Column) -> Column:
-    producer = _obj(e, "$.producer")
-    coords = _obj(e, "$.coordinates")
     return F.when(
-        F.schema_of_variant(e).startswith("OBJECT"),
+        e.isNotNull(),
         F.struct(
-            _num(e, "$.ID", "bigint").alias("ID"),
-            _str(e, "$.name").alias("name"),
-            _str(e, "$.unit").alias("unit"),
-            variant_int32(_get(e, "$.amount")).alias("amount"),
-            variant_int32(_get(e, "$.pricePerUnit")).alias("pricePerUnit"),
-            F.when(producer.isNotNull(), F.struct(_num(producer, "$.ID", "bigint").alias("ID"),
-                                                  _str(producer, "$.name").alias("name"))).alias("producer"),
-            _str(e, "$.countryOfOrigin").alias("countryOfOrigin"),
-            F.when(coords.isNotNull(), _coords(coords)).alias("coordinates"),
-            _id_names(e, "$.categories").alias("categories"),
-            _id_names(e, "$.attributes").alias("attributes"),
-            _bool(e, "$.discounted").alias("discounted"),
+            _num(e["ID"], "bigint").alias("ID"),
+            variant_string(e["name"]).alias("name"),
+            variant_string(e["unit"]).alias("unit"),
+            variant_int32(e["amount"]).alias("amount"),
+            variant_int32(e["pricePerUnit"]).alias("pricePerUnit"),
+            _id_name(e["producer"]).alias("producer"),
+            variant_string(e["countryOfOrigin"]).alias("countryOfOrigin"),
+            _coords(e["coordinates"]).alias("coordinates"),
+            F.transform(e["categories"], _id_name).alias("categories"),
+            F.transform(e["attributes"], _id_name).alias("attributes"),
+            _bool(e["discounted"]).alias("discounted"),
         ),
     )
 
 
 def typed_transaction(doc: Column) -> Column:
-    """Struct of the full typed record read from a parsed object."""
-    products = F.transform(F.try_variant_get(doc, "$.products", "array<variant>"), _product)
-    client = _obj(doc, "$.client")
-    c_coords = _obj(client, "$.coordinates")
-    shop = _obj(doc, "$.shop")
-    s_coords = _obj(shop, "$.coordinates")
-    cashier = _obj(doc, "$.cashier")
+    """Struct of the full typed record read from a parsed object.
+
+    The object is taken apart once, and the leaves are then read by type."""
+    return F.get(F.transform(F.array(F.try_variant_get(doc, "$", SENT_SCHEMA)), _typed), F.lit(0))
+
+
+def _typed(sent: Column) -> Column:
+    client, shop, cashier = sent["client"], sent["shop"], sent["cashier"]
     return F.struct(
-        products.alias("products"),
+        F.transform(sent["products"], _product).alias("products"),
         F.when(client.isNotNull(), F.struct(
-            _num(client, "$.age", "int").alias("age"),
-            _str(client, "$.sex").alias("sex"),
-            _str(client, "$.education").alias("education"),
-            _str(client, "$.wealth").alias("wealth"),
-            F.when(c_coords.isNotNull(), _coords(c_coords)).alias("coordinates"),
+            _num(client["age"], "int").alias("age"),
+            variant_string(client["sex"]).alias("sex"),
+            variant_string(client["education"]).alias("education"),
+            variant_string(client["wealth"]).alias("wealth"),
+            _coords(client["coordinates"]).alias("coordinates"),
         )).alias("client"),
         F.when(shop.isNotNull(), F.struct(
-            _num(shop, "$.ID", "bigint").alias("ID"),
-            _str(shop, "$.name").alias("name"),
-            F.when(s_coords.isNotNull(), _coords(s_coords)).alias("coordinates"),
+            _num(shop["ID"], "bigint").alias("ID"),
+            variant_string(shop["name"]).alias("name"),
+            _coords(shop["coordinates"]).alias("coordinates"),
         )).alias("shop"),
         F.when(cashier.isNotNull(), F.struct(
-            _num(cashier, "$.ID", "bigint").alias("ID"),
-            _str(cashier, "$.name").alias("name"),
-            _str(cashier, "$.surname").alias("surname"),
+            _num(cashier["ID"], "bigint").alias("ID"),
+            variant_string(cashier["name"]).alias("name"),
+            variant_string(cashier["surname"]).alias("surname"),
         )).alias("cashier"),
     )
 
