@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillflow.operators import latest, running
 from tillflow.operators.baskets import also_bought
 from tillflow.operators.parse import line_items
-from tillflow.operators.typed import parse_full_transactions
+from tillflow.operators.typed import parse_full_transactions, serialize_typed_transactions
 from tillflow.sources.tables import read_feed
 
 
@@ -57,5 +57,6 @@ def test_baskets_are_not_parsed_again_for_their_size(spark, sf001):
 
 
 def test_typed_record_is_taken_apart_once(spark, sf001):
-    plan = _plan(parse_full_transactions(read_feed(spark, sf001, ("seq", "value"))))
-    assert "$.coordinates" not in plan and "$.producer" not in plan
+    typed = parse_full_transactions(read_feed(spark, sf001, ("seq", "value")))
+    for df in (typed, serialize_typed_transactions(typed)):
+        assert "$.coordinates" not in _plan(df) and "$.producer" not in _plan(df)
