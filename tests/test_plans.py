@@ -60,3 +60,8 @@ def test_typed_record_is_taken_apart_once(spark, sf001):
     typed = parse_full_transactions(read_feed(spark, sf001, ("seq", "value")))
     for df in (typed, serialize_typed_transactions(typed)):
         assert "$.coordinates" not in _plan(df) and "$.producer" not in _plan(df)
+
+
+def test_text_is_parsed_once_for_all_that_is_read_from_it(spark, sf001):
+    plan = _plan(line_items(read_feed(spark, sf001, ("seq", "value"))))
+    assert len(re.findall(r"parseJson|parse_json", plan)) == 1
