@@ -65,3 +65,8 @@ def test_typed_record_is_taken_apart_once(spark, sf001):
 def test_text_is_parsed_once_for_all_that_is_read_from_it(spark, sf001):
     plan = _plan(line_items(read_feed(spark, sf001, ("seq", "value"))))
     assert len(re.findall(r"parseJson|parse_json", plan)) == 1
+
+
+def test_copies_are_dropped_before_records_are_typed(spark, sf001):
+    plan = _plan(parse_full_transactions(read_feed(spark, sf001, ("seq", "value"))))
+    assert re.search(r"HashAggregate\(keys=\[seq#\d+L?, value#", plan)

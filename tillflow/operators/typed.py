@@ -44,7 +44,7 @@ SENT_SCHEMA = (
 
 def _num(x: Column, kind: str) -> Column:
     """A number leaf: JSON numbers only (placeholder words give null)."""
-    return F.when(F.schema_of_variant(x).isin("BIGINT", "DOUBLE") | F.schema_of_variant(x).startswith("DECIMAL"), F.try_variant_get(x, "$", kind))
+    return F.when(F.substring(F.schema_of_variant(x), 1, 3).isin("BIG", "DOU", "DEC"), F.try_variant_get(x, "$", kind))
 
 
 def _bool(x: Column) -> Column:
@@ -111,10 +111,12 @@ def _typed(sent: Column) -> Column:
 
 def parse_full_transactions(feed: DataFrame) -> DataFrame:
     """``(seq, products, client, shop, cashier)`` typed, one row per distinct
-    seq whose text is exactly one JSON object."""
-    p = with_document(feed.select("seq", "value"))
+    seq whose text is exactly one JSON object.
+
+    Copies are dropped as texts, which are cheaper to compare than records."""
+    p = with_document(distinct_records(feed.select("seq", "value")))
     t = keep_when(p, F.col("_p.is_object"), typed_transaction(F.col("_p.doc")), "t", ["seq"])
-    return distinct_records(t.select("seq", "t.*"))
+    return t.select("seq", "t.*")
 
 
 def serialize_typed_transactions(typed: DataFrame) -> DataFrame:
