@@ -10,6 +10,8 @@ from tillflow.operators import latest, running
 from tillflow.operators.baskets import also_bought
 from tillflow.operators.parse import line_items
 from tillflow.operators.typed import parse_full_transactions, serialize_typed_transactions
+from tillflow.plans.feed import price_documents, revenue_with_clock
+from tillflow.sinks.search_index import bulk_requests
 from tillflow.sources.tables import read_feed
 
 
@@ -70,3 +72,8 @@ def test_text_is_parsed_once_for_all_that_is_read_from_it(spark, sf001):
 def test_copies_are_dropped_before_records_are_typed(spark, sf001):
     plan = _plan(parse_full_transactions(read_feed(spark, sf001, ("seq", "value"))))
     assert re.search(r"HashAggregate\(keys=\[seq#\d+L?, value#", plan)
+
+
+def test_bulk_requests_take_only_what_they_send(spark, sf001):
+    docs = price_documents(revenue_with_clock(read_feed(spark, sf001, ("seq", "ts", "value"))))
+    assert not re.search(r"(?i)structstojson|to_json", _plan(bulk_requests(docs, ["price", "date"])))

@@ -20,14 +20,17 @@ import importlib
 import json
 import urllib.error
 import urllib.request
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, DataSourceWriter, WriterCommitMessage
 
 DEFAULT_INDEX = "total-price"
 DEFAULT_BULK_ACTIONS = 10
+# Requests that a task passes on together when they are written to files.
+REQUESTS_AT_ONCE = 500
 PRICE_MAPPING = {
     "mappings": {
         "properties": {
@@ -127,19 +130,21 @@ def bulk_requests(docs: DataFrame, doc_columns: list[str], **options) -> DataFra
     opts = _Options({"url": "", **options})
 
     def run(batches):
-        rows = (row for pdf in batches for row in pdf.to_dict("records"))
-        for n, text in bulk_bodies(opts, rows, doc_columns):
-            yield pd.DataFrame({"actions": [n], "body": [text]})
+        rows = (row for batch in batches for row in batch.to_pylist())
+        bodies = bulk_bodies(opts, rows, doc_columns)
+        while some := list(islice(bodies, REQUESTS_AT_ONCE)):
+            yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in some], pa.int32()), pa.array([text for _, text in some])], ["actions", "body"])
 
-    return docs.mapInPandas(run, "actions INT, body STRING")
+    return docs.select(*dict.fromkeys([*opts.id_columns, *doc_columns])).mapInArrow(run, "actions INT, body STRING")
 
 
 def documents_in(requests: DataFrame) -> DataFrame:
     """The price documents in bulk requests, as an index would hold them:
     ``(seq, pos, price, date)``."""
     lines = F.split("body", "\n")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("actions") - 1), lambda k: F.struct(F.get(lines, 2 * k).alias("action"), F.get(lines, 2 * k + 1).alias("doc")))
-    one = requests.select(F.explode(pairs).alias("p"))
+    actions = F.filter(lines, lambda _, k: (k % 2 == 0) & (k < 2 * F.col("actions")))
+    docs = F.filter(lines, lambda _, k: k % 2 == 1)
+    one = requests.select(F.explode(F.arrays_zip(actions.alias("action"), docs.alias("doc"))).alias("p"))
     number = r"-(-?\d+)-(\d+)$"
     doc_id = F.get_json_object("p.action", "$.index._id")
     return one.select(
