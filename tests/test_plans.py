@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tillflow.operators import latest, running
@@ -11,6 +12,7 @@ from tillflow.operators.baskets import also_bought
 from tillflow.operators.parse import line_items
 from tillflow.operators.typed import parse_full_transactions, serialize_typed_transactions
 from tillflow.plans.feed import price_documents, revenue_with_clock
+from tillflow.sinks.console import _print_batches
 from tillflow.sinks.search_index import bulk_requests
 from tillflow.sources.tables import read_feed
 
@@ -77,3 +79,9 @@ def test_copies_are_dropped_before_records_are_typed(spark, sf001):
 def test_bulk_requests_take_only_what_they_send(spark, sf001):
     docs = price_documents(revenue_with_clock(read_feed(spark, sf001, ("seq", "ts", "value"))))
     assert not re.search(r"(?i)structstojson|to_json", _plan(bulk_requests(docs, ["price", "date"])))
+
+
+def test_lines_are_printed_in_order(capsys):
+    batches = [pa.record_batch([pa.array(lines)], ["line"]) for lines in (["(a,1)", "(Sum,2)"], ["(b,3)"])]
+    assert list(_print_batches(batches)) == []
+    assert capsys.readouterr().out == "(a,1)\n(Sum,2)\n(b,3)\n"

@@ -11,19 +11,16 @@ import sys
 from pyspark.sql import DataFrame
 
 
-def _print_partition(column: str):
-    def run(rows):
-        out = sys.stdout
-        for row in rows:
-            out.write(f"{row[column]}\n")
-        out.flush()
-
-    return run
+def _print_batches(batches):
+    for batch in batches:
+        sys.stdout.writelines(f"{line}\n" for line in batch.column(0).to_pylist())
+        sys.stdout.flush()
+    yield from ()
 
 
 def print_lines(df: DataFrame, column: str = "line") -> None:
     """Print every value of ``column``, one line each, on the executors."""
-    df.select(column).foreachPartition(_print_partition(column))
+    df.select(column).mapInArrow(_print_batches, "line STRING").count()
 
 
 def print_batch(batch: DataFrame, batch_id: int, column: str = "line") -> None:
